@@ -1 +1,193 @@
-"""placeholder"""
+"""Outcome, wait and case-mix analyses built on the pathway results."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carelens.operators.common import join_null_safe, safe_ratio
+from carelens.operators.pathways import PATHWAY_KEYS, STEPPED_CLASS
+from carelens.operators.referrals import pathway_referral_dates
+from carelens.operators.stats import exact_quantiles
+from carelens.plans.therapy import TherapyModel
+
+PATHWAY = "PathwayID"
+# accuracy of the approximate percentiles: rank error at most 1/ACCURACY of the group size
+PERCENTILE_ACCURACY = 10000
+
+
+def _count_pathways(cond: Column | None = None) -> Column:
+    return F.count_distinct(F.when(cond, F.col(PATHWAY)) if cond is not None else F.col(PATHWAY))
+
+
+def _recovery_counts() -> list[Column]:
+    eligible = F.col("Caseness_Flag") & F.col("CompletedTreatment_Flag")
+    return [_count_pathways().alias("pathways"),
+            _count_pathways(eligible).alias("eligible"),
+            _count_pathways(eligible & F.col("Recovery_Flag")).alias("recovered")]
+
+
+def _with_recovery_rate(df: DataFrame) -> DataFrame:
+    return df.withColumn("recovery_rate", safe_ratio(F.col("recovered"), F.col("eligible")))
+
+
+def pathways_without_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pathways whose first-contact month has no usable referral record.
+
+    Usable records are first reduced to (pathway, record month) counts, so a
+    pathway's join partners are bounded by its number of reporting months.
+    """
+    model = TherapyModel(spark, data_dir)
+    months = (model.initial_scores().groupBy(PATHWAY, "RecordStartDate")
+              .agg(F.count(F.lit(1)).alias("__n")))
+    pi = model.pathway_intensities().select(*PATHWAY_KEYS, "first_contact")
+    start, first = F.col("RecordStartDate"), F.col("first_contact")
+    joined = pi.join(months, PATHWAY, "left")
+    report = (joined.groupBy(*PATHWAY_KEYS, "first_contact")
+              .agg(F.max(start == F.trunc(first, "month")).alias("__matched"),
+                   F.coalesce(F.sum("__n"), F.lit(0)).alias("usable_records"),
+                   F.max(F.when(start <= first, start)).alias("latest_before"),
+                   F.min(F.when(start > first, start)).alias("earliest_after")))
+    return (report.where(~F.coalesce(F.col("__matched"), F.lit(False)))
+            .select(*PATHWAY_KEYS, "first_contact", "usable_records", "latest_before", "earliest_after"))
+
+
+def pathway_treatment_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pathway, the days from first to last contact and the treatment contacts."""
+    summary = TherapyModel(spark, data_dir).pathway_summary()
+    return summary.select(*PATHWAY_KEYS, "therapy_intensity", "contacts", "first_contact", "last_contact",
+                          F.datediff("last_contact", "first_contact").alias("duration_days"))
+
+
+def demographic_profile_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pathways by intensity class, gender code and ten-year age band."""
+    model = TherapyModel(spark, data_dir)
+    joined = model.pathway_intensities().join(model.person_level_predictors(), "Person_ID", "left")
+    band = (F.floor(F.col("Age_ReferralRequest_ReceivedDate") / 10) * 10).cast("int")
+    return (joined.withColumn("age_band", band)
+            .groupBy("therapy_intensity", "Gender", "age_band")
+            .agg(_count_pathways().alias("pathways")))
+
+
+def stepped_care_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider, pathways stepped up from low to high intensity and the days the step took."""
+    features = TherapyModel(spark, data_dir).outcomes_and_predictors()
+    steps = (features.where(F.col("therapy_intensity") == F.lit(STEPPED_CLASS))
+             .select("OrgID_Provider", PATHWAY, "low_intensity_first_date", "high_intensity_first_date")
+             .distinct()
+             .withColumn("step_days", F.datediff("high_intensity_first_date", "low_intensity_first_date")))
+    return (steps.groupBy("OrgID_Provider")
+            .agg(_count_pathways().alias("stepped_pathways"),
+                 F.avg("step_days").alias("mean_step_days"), F.max("step_days").alias("max_step_days")))
+
+
+def recovery_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery and reliable-improvement rates per intensity class."""
+    model = TherapyModel(spark, data_dir)
+    joined = model.pathway_intensities().join(model.pathway_outcomes(), PATHWAY, "left")
+    completed = F.col("CompletedTreatment_Flag")
+    report = (joined.groupBy("therapy_intensity")
+              .agg(*_recovery_counts(),
+                   _count_pathways(completed & F.col("ReliableImprovement_Flag")).alias("improved"),
+                   _count_pathways(completed).alias("__completed")))
+    return (_with_recovery_rate(report)
+            .withColumn("improvement_rate", safe_ratio(F.col("improved"), F.col("__completed")))
+            .select("therapy_intensity", "pathways", "eligible", "recovered", "improved", "recovery_rate",
+                    "improvement_rate"))
+
+
+def recovery_by_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery rate by recoded presenting complaint and intensity class."""
+    flagged = TherapyModel(spark, data_dir).outcomes_and_predictors_with_flags()
+    return _with_recovery_rate(flagged.groupBy("PresentingComplaint", "therapy_intensity")
+                               .agg(*_recovery_counts()))
+
+
+def recovery_by_deprivation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery rate by the patient's deprivation decile."""
+    flagged = TherapyModel(spark, data_dir).outcomes_and_predictors_with_flags()
+    return _with_recovery_rate(flagged.groupBy("IndicesOfDeprivationDecile").agg(*_recovery_counts()))
+
+
+def score_change_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean baseline-to-last change in PHQ9, GAD and WSAS per intensity class."""
+    features = TherapyModel(spark, data_dir).outcomes_and_predictors()
+    aggs = []
+    for short, measure in (("phq9", "PHQ9"), ("gad", "GAD"), ("wsas", "WSAS")):
+        change = F.col(f"{measure}_FirstScore") - F.col(f"{measure}_LastScore")
+        aggs += [F.count(change).alias(f"{short}_pairs"), F.avg(change).alias(f"mean_{short}_change")]
+    return features.groupBy("therapy_intensity").agg(*aggs)
+
+
+def provider_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider: pathways, recovery and improvement rates, and its size metrics."""
+    model = TherapyModel(spark, data_dir)
+    flagged = model.outcomes_and_predictors_with_flags().where(F.col("OrgID_Provider").isNotNull())
+    completed = F.col("CompletedTreatment_Flag")
+    report = (flagged.groupBy("OrgID_Provider")
+              .agg(*_recovery_counts(),
+                   _count_pathways(completed & F.col("ReliableImprovement_Flag")).alias("__improved"),
+                   _count_pathways(completed).alias("__completed")))
+    report = (_with_recovery_rate(report)
+              .withColumn("improvement_rate", safe_ratio(F.col("__improved"), F.col("__completed"))))
+    metrics = model.org_level_predictors().select("OrgID_Provider", "sessions_per_year", "proportion_stepped_up")
+    return report.join(metrics, "OrgID_Provider", "left").select(
+        "OrgID_Provider", "pathways", "eligible", "recovered", "recovery_rate", "improvement_rate",
+        "sessions_per_year", "proportion_stepped_up")
+
+
+def _waits(model: TherapyModel) -> DataFrame:
+    referral = pathway_referral_dates(model.referrals)
+    pi = model.pathway_intensities()
+    treatment = F.least("low_intensity_first_date", "high_intensity_first_date")
+    return (pi.join(referral, PATHWAY, "left")
+            .select(*PATHWAY_KEYS, "referral_date",
+                    F.datediff("first_contact", "referral_date").alias("days_to_first_contact"),
+                    F.datediff(treatment, F.col("referral_date")).alias("days_to_treatment")))
+
+
+def referral_to_treatment_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pathway, days from referral to first contact and to first low- or high-intensity treatment."""
+    return _waits(TherapyModel(spark, data_dir))
+
+
+def _provider_waits(model: TherapyModel) -> DataFrame:
+    providers = (model.outcomes_and_predictors().where(F.col("OrgID_Provider").isNotNull())
+                 .select(*PATHWAY_KEYS, "OrgID_Provider").distinct())
+    waits = _waits(model).select(*PATHWAY_KEYS, F.col("days_to_first_contact").alias("wait"))
+    return (join_null_safe(providers, waits, PATHWAY_KEYS, "inner")
+            .where(F.col("wait").isNotNull())
+            .select("OrgID_Provider", PATHWAY, "wait").distinct())
+
+
+def provider_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider, the exact median, 90th percentile and mean referral-to-first-contact wait."""
+    pairs = _provider_waits(TherapyModel(spark, data_dir))
+    counts = pairs.groupBy("OrgID_Provider").agg(F.count(F.lit(1)).alias("pathways"),
+                                                 F.avg("wait").alias("mean_wait"))
+    quantiles = exact_quantiles(pairs, "OrgID_Provider", "wait", {"median_wait": 0.5, "p90_wait": 0.9})
+    return counts.join(quantiles, "OrgID_Provider").select(
+        "OrgID_Provider", "pathways", F.col("median_wait").cast("int"), F.col("p90_wait").cast("int"),
+        "mean_wait")
+
+
+def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider, approximate median and 90th percentile wait from mergeable quantile sketches."""
+    pairs = _provider_waits(TherapyModel(spark, data_dir))
+    q = F.percentile_approx("wait", [0.5, 0.9], PERCENTILE_ACCURACY)
+    return (pairs.groupBy("OrgID_Provider")
+            .agg(F.count(F.lit(1)).alias("pathways"), q.alias("__q"))
+            .select("OrgID_Provider", "pathways", F.col("__q")[0].cast("int").alias("approx_median_wait"),
+                    F.col("__q")[1].cast("int").alias("approx_p90_wait")))
+
+
+def intensity_mix_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and first-contact month, pathways in each intensity class and their share."""
+    features = TherapyModel(spark, data_dir).outcomes_and_predictors()
+    with_month = features.withColumn("first_month", F.trunc("first_contact", "month"))
+    keys = ["OrgID_Provider", "first_month"]
+    per_class = with_month.groupBy(*keys, "therapy_intensity").agg(_count_pathways().alias("pathways"))
+    totals = with_month.groupBy(*keys).agg(_count_pathways().alias("__total"))
+    return (join_null_safe(per_class, totals, keys, "left")
+            .select(*keys, "therapy_intensity", "pathways",
+                    safe_ratio(F.col("pathways"), F.col("__total")).alias("share")))
