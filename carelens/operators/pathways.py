@@ -18,7 +18,7 @@ HIGH_CLASS, LOW_CLASS, STEPPED_CLASS = "high", "low", "stepped"
 NOT_STARTED_CLASS, UNASSIGNED_CLASS = "did not start treatment", "unassigned"
 
 
-def _treatment(app_type: Column) -> Column:
+def is_treatment(app_type: Column) -> Column:
     # a treatment contact is anything but a pure assessment; a null type is not one
     return app_type.isNotNull() & (app_type != F.lit(ASSESSMENT_TYPE))
 
@@ -33,7 +33,7 @@ def pathway_contact_summary(intensities: DataFrame) -> DataFrame:
     Also returns ``last_contact``, the latest contact date.
     """
     app, intensity, date = F.col("AppType"), F.col("intensity"), F.col("CareContDate")
-    treat = _treatment(app)
+    treat = is_treatment(app)
     per_contact = (intensities
                    .groupBy("Person_ID", "PathwayID", "Unique_CareContactID")
                    .agg(F.max(treat).alias("is_treatment"),

@@ -20,13 +20,21 @@ from carelens.session import fresh_path
 class TherapyModel:
     """The therapy results of one set of extracts, each built once per instance.
 
-    Later results reuse the DataFrames of earlier ones, so Spark sees shared
-    sub-plans and reuses their shuffle output within a query.
+    Later results reuse the DataFrames of earlier ones. With ``materialize_to``
+    the two shared intermediates, the contact intensities and the pathway
+    summary, are written there once and read back: every later result starts
+    from those files instead of repeating the appointment-to-procedure join,
+    and the written files cut the lineage, so a lost executor costs a re-read
+    rather than a recomputation.
     """
 
+    SHARED = ("cci", "summary")
+
     def __init__(self, spark: SparkSession, data_dir: str | None = None, *, contacts=None,
-                 activities=None, logs=None, referrals=None, persons=None):
+                 activities=None, logs=None, referrals=None, persons=None,
+                 materialize_to: str | None = None):
         self.spark = spark
+        self.materialize_to = materialize_to
         ext = Extracts(spark, data_dir) if data_dir else None
         self.contacts = contacts if contacts is not None else ext.care_contacts
         self.activities = activities if activities is not None else ext.care_activities
@@ -37,7 +45,10 @@ class TherapyModel:
 
     def _memo(self, name, build):
         if name not in self._cache:
-            self._cache[name] = build()
+            frame = build()
+            if self.materialize_to and name in self.SHARED:
+                frame = write_and_reload(frame, f"{self.materialize_to}/{name}")
+            self._cache[name] = frame
         return self._cache[name]
 
     @property
@@ -139,7 +150,8 @@ def outcomes_and_predictors(spark: SparkSession, data_dir: str, output_path: str
     ``output_path`` (a new folder under the shared storage folder by default)
     and returns the written table.
     """
-    model = TherapyModel(spark, data_dir)
+    target = output_path or fresh_path(spark, "outcomes_and_predictors")
+    model = TherapyModel(spark, data_dir, materialize_to=f"{target}_work")
     features = model.outcomes_and_predictors()
     model.pathway_outcomes().createOrReplaceTempView("pathways")
     model.pathway_intensities().createOrReplaceTempView("pathway_intensities")
@@ -147,7 +159,7 @@ def outcomes_and_predictors(spark: SparkSession, data_dir: str, output_path: str
     model.last_scores().createOrReplaceTempView("last_scores")
     model.person_level_predictors().createOrReplaceTempView("person_level_predictors")
     model.org_level_predictors().createOrReplaceTempView("org_level_predictors")
-    written = write_and_reload(features, output_path or fresh_path(spark, "outcomes_and_predictors"))
+    written = write_and_reload(features, target)
     written.createOrReplaceTempView("iapt_outcomes_and_predictors")
     return written
 
@@ -155,6 +167,6 @@ def outcomes_and_predictors(spark: SparkSession, data_dir: str, output_path: str
 def outcomes_and_predictors_with_flags(spark: SparkSession, data_dir: str,
                                        output_path: str | None = None) -> DataFrame:
     """Write and return the feature table with the four outcome flags attached."""
-    model = TherapyModel(spark, data_dir)
-    return write_and_reload(model.outcomes_and_predictors_with_flags(),
-                            output_path or fresh_path(spark, "outcomes_and_predictors_with_flags"))
+    target = output_path or fresh_path(spark, "outcomes_and_predictors_with_flags")
+    model = TherapyModel(spark, data_dir, materialize_to=f"{target}_work")
+    return write_and_reload(model.outcomes_and_predictors_with_flags(), target)

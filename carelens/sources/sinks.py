@@ -19,3 +19,46 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
     # partition columns come back last; restore the result's own column order
     return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+BUCKET = "__bucket"
+
+
+def _exists(spark, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+def read_keyed_table(spark, path: str):
+    """Read a table written by :func:`upsert_by_key`, without its bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def upsert_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int = 64) -> None:
+    """Merge rows into a Parquet table by key: a row replaces the stored row with the same key.
+
+    Keys compare null-safely. The table is partitioned into ``buckets`` hash
+    buckets of the key; only the buckets the update touches are read, merged
+    and rewritten (dynamic partition overwrite), so a small update rewrites a
+    small part of the table. Applying the same update twice gives the same
+    table, which makes the merge safe to repeat after a failure.
+    """
+    from carelens.operators.common import null_safe_join_condition
+    from pyspark.sql import functions as F
+
+    spark = updates.sparkSession
+    staged = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    if not _exists(spark, path):
+        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        return
+    # at most `buckets` small integers reach the driver
+    touched = [row[0] for row in staged.select(BUCKET).distinct().collect()]
+    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+    incoming = staged.select(*keys)
+    kept = current.join(incoming, null_safe_join_condition(current, incoming, keys), "left_anti")
+    (kept.unionByName(staged.select(*current.columns))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
