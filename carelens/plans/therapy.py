@@ -170,3 +170,11 @@ def outcomes_and_predictors_with_flags(spark: SparkSession, data_dir: str,
     target = output_path or fresh_path(spark, "outcomes_and_predictors_with_flags")
     model = TherapyModel(spark, data_dir, materialize_to=f"{target}_work")
     return write_and_reload(model.outcomes_and_predictors_with_flags(), target)
+
+
+def pathway_intensity_as_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pathway's intensity class at the end of every reporting month, for trend reporting."""
+    cci = TherapyModel(spark, data_dir).care_contact_intensities()
+    # one number, the last reporting month, sets how far the classes run
+    last_month = cci.agg(F.max("Unique_MonthID")).first()[0]
+    return P.pathway_intensity_by_month(cci, last_month)

@@ -37,7 +37,8 @@ def read_keyed_table(spark, path: str):
     return spark.read.parquet(path).drop(BUCKET)
 
 
-def upsert_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int = 64) -> None:
+def upsert_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int = 64,
+                  combine=None) -> None:
     """Merge rows into a Parquet table by key: a row replaces the stored row with the same key.
 
     Keys compare null-safely. The table is partitioned into ``buckets`` hash
@@ -52,13 +53,15 @@ def upsert_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int =
     spark = updates.sparkSession
     staged = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     if not _exists(spark, path):
-        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        first = combine(None, staged) if combine else staged
+        first.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
     # at most `buckets` small integers reach the driver
     touched = [row[0] for row in staged.select(BUCKET).distinct().collect()]
     current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
     incoming = staged.select(*keys)
     kept = current.join(incoming, null_safe_join_condition(current, incoming, keys), "left_anti")
-    (kept.unionByName(staged.select(*current.columns))
+    changed = combine(current, staged) if combine else staged
+    (kept.unionByName(changed.select(*current.columns))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
