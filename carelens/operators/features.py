@@ -22,16 +22,17 @@ FEATURE_COLUMNS = [
 ]
 
 
-def outcomes_and_predictors(pathways: DataFrame, persons: DataFrame, initial: DataFrame,
-                            last: DataFrame, providers: DataFrame) -> DataFrame:
-    """Join the pathway classes to demographics, baseline and last scores and provider metrics.
+PROVIDER_METRIC_COLUMNS = FEATURE_COLUMNS[-5:]
+
+
+def pathway_features(pathways: DataFrame, persons: DataFrame, initial: DataFrame, last: DataFrame) -> DataFrame:
+    """The feature table without the provider metrics.
 
     The baseline is every usable record of the pathway whose reporting month
     is the calendar month of the first contact: none leaves the baseline null,
-    two duplicate the pathway. Provider metrics follow the baseline record's
-    provider. Null keys never match. Both the baseline and last-score joins
-    are keyed on ``PathwayID``, with the month as an extra join condition, so
-    the pathway rows are shuffled once for both.
+    two duplicate the pathway. Null keys never match. A null person key
+    spreads over many tasks because adaptive execution splits skewed join
+    partitions.
     """
     baseline = initial.select(
         F.col("PathwayID").alias("__b_pathway"), F.col("RecordStartDate").alias("__b_start"),
@@ -46,8 +47,19 @@ def outcomes_and_predictors(pathways: DataFrame, persons: DataFrame, initial: Da
         & (F.trunc(with_person["first_contact"], "month") == baseline["__b_start"]),
         "left")
     with_last = with_baseline.join(last, "PathwayID", "left")
-    recoded = with_last.withColumn("PresentingComplaint", recode_complaint(F.col("__complaint")))
-    return recoded.join(providers, "OrgID_Provider", "left").select(*FEATURE_COLUMNS)
+    return (with_last.withColumn("PresentingComplaint", recode_complaint(F.col("__complaint")))
+            .select(*[c for c in FEATURE_COLUMNS if c not in PROVIDER_METRIC_COLUMNS]))
+
+
+def attach_provider_metrics(features: DataFrame, providers: DataFrame) -> DataFrame:
+    """Adds the provider metrics through the baseline record's provider; a null provider matches nothing."""
+    return features.join(providers, "OrgID_Provider", "left").select(*FEATURE_COLUMNS)
+
+
+def outcomes_and_predictors(pathways: DataFrame, persons: DataFrame, initial: DataFrame,
+                            last: DataFrame, providers: DataFrame) -> DataFrame:
+    """Join the pathway classes to demographics, baseline and last scores and provider metrics."""
+    return attach_provider_metrics(pathway_features(pathways, persons, initial, last), providers)
 
 
 def attach_outcomes(features: DataFrame, outcomes: DataFrame) -> DataFrame:
