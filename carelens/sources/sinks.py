@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -32,6 +34,13 @@ def _exists(spark, path: str) -> bool:
         return False
 
 
+def _remove(spark, path: str) -> None:
+    """Delete a folder this module created, through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def read_keyed_table(spark, path: str):
     """Read a table written by :func:`upsert_by_key`, without its bucket column."""
     return spark.read.parquet(path).drop(BUCKET)
@@ -46,6 +55,11 @@ def upsert_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int =
     and rewritten (dynamic partition overwrite), so a small update rewrites a
     small part of the table. Applying the same update twice gives the same
     table, which makes the merge safe to repeat after a failure.
+
+    The update is computed once: it is written to a staging folder inside the
+    table's folder (its leading underscore hides it from readers), and both the
+    list of touched buckets and the merge read the staged files. The staging
+    folder is removed after the merge.
     """
     from carelens.operators.common import null_safe_join_condition
     from pyspark.sql import functions as F
@@ -56,6 +70,8 @@ def upsert_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int =
         first = combine(None, staged) if combine else staged
         first.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
+    staging = f"{path}/_staging-{uuid.uuid4().hex[:12]}"
+    staged = write_and_reload(staged, staging)
     # at most `buckets` small integers reach the driver
     touched = [row[0] for row in staged.select(BUCKET).distinct().collect()]
     current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
@@ -65,3 +81,4 @@ def upsert_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int =
     (kept.unionByName(changed.select(*current.columns))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
+    _remove(spark, staging)
