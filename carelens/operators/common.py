@@ -23,6 +23,25 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str, spread: Column) -> DataFrame:
+    """Left equi-join on ``key`` in which a null key matches nothing.
+
+    Hash partitioning would send every null-key row to the same join
+    partition. Here the left side joins on the key, or on ``spread`` where the
+    key is null, together with a flag that is true only for those rows; the
+    right side always carries false, so they still find no partner but are
+    spread over the partitions by ``spread``. The left side is read once.
+    """
+    join_key, null_key = "__join_key", "__null_key"
+    spread_left = (left.withColumn(join_key, F.coalesce(F.col(key).cast("string"), spread.cast("string")))
+                   .withColumn(null_key, F.col(key).isNull()))
+    keyed_right = (right.where(F.col(key).isNotNull())
+                   .withColumn(join_key, F.col(key).cast("string"))
+                   .withColumn(null_key, F.lit(False))
+                   .drop(key))
+    return spread_left.join(keyed_right, [join_key, null_key], "left").drop(join_key, null_key)
+
+
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """True division as a double; null when either side is null or the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

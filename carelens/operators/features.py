@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.codes import recode_complaint
+from carelens.operators.common import left_join_spreading_nulls
 from carelens.operators.pathways import PATHWAY_INTENSITY_COLUMNS
 from carelens.operators.persons import PERSON_PREDICTOR_COLUMNS
 from carelens.sources.schemas import OUTCOME_FLAGS, score_columns
@@ -30,9 +31,9 @@ def pathway_features(pathways: DataFrame, persons: DataFrame, initial: DataFrame
 
     The baseline is every usable record of the pathway whose reporting month
     is the calendar month of the first contact: none leaves the baseline null,
-    two duplicate the pathway. Null keys never match. A null person key
-    spreads over many tasks because adaptive execution splits skewed join
-    partitions.
+    two duplicate the pathway. Null keys never match; rows with a null person
+    are spread over the join partitions by their pathway instead of all
+    meeting in one.
     """
     baseline = initial.select(
         F.col("PathwayID").alias("__b_pathway"), F.col("RecordStartDate").alias("__b_start"),
@@ -40,7 +41,7 @@ def pathway_features(pathways: DataFrame, persons: DataFrame, initial: DataFrame
             "OrgID_Provider", "ReferralRequestReceivedDate", "PresentingComplaintHigherCategory",
             "PresentingComplaintLowerCategory", "ADSM", *score_columns("First"), "WSAS_FirstScore"]],
         F.col("PresentingComplaint").alias("__complaint"))
-    with_person = pathways.join(persons, "Person_ID", "left")
+    with_person = left_join_spreading_nulls(pathways, persons, "Person_ID", F.col("PathwayID"))
     with_baseline = with_person.join(
         baseline,
         (with_person["PathwayID"] == baseline["__b_pathway"])
@@ -52,8 +53,13 @@ def pathway_features(pathways: DataFrame, persons: DataFrame, initial: DataFrame
 
 
 def attach_provider_metrics(features: DataFrame, providers: DataFrame) -> DataFrame:
-    """Adds the provider metrics through the baseline record's provider; a null provider matches nothing."""
-    return features.join(providers, "OrgID_Provider", "left").select(*FEATURE_COLUMNS)
+    """Adds the provider metrics through the baseline record's provider.
+
+    A null provider (a pathway without a baseline) matches nothing; those rows
+    are spread by pathway rather than gathered into one join partition.
+    """
+    return (left_join_spreading_nulls(features, providers, "OrgID_Provider", F.col("PathwayID"))
+            .select(*FEATURE_COLUMNS))
 
 
 def outcomes_and_predictors(pathways: DataFrame, persons: DataFrame, initial: DataFrame,
