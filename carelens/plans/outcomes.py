@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators.common import join_null_safe, safe_ratio
+from carelens.operators.common import join_null_safe, left_join_spreading_nulls, safe_ratio
 from carelens.operators.pathways import PATHWAY_KEYS, STEPPED_CLASS
 from carelens.operators.referrals import pathway_referral_dates
 from carelens.operators.stats import exact_quantiles
@@ -62,7 +62,8 @@ def pathway_treatment_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 def demographic_profile_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pathways by intensity class, gender code and ten-year age band."""
     model = TherapyModel(spark, data_dir)
-    joined = model.pathway_intensities().join(model.person_level_predictors(), "Person_ID", "left")
+    joined = left_join_spreading_nulls(model.pathway_intensities(), model.person_level_predictors(),
+                                       "Person_ID", F.col("PathwayID"))
     band = (F.floor(F.col("Age_ReferralRequest_ReceivedDate") / 10) * 10).cast("int")
     return (joined.withColumn("age_band", band)
             .groupBy("therapy_intensity", "Gender", "age_band")
