@@ -9,6 +9,7 @@ from carelens.operators.common import join_null_safe, left_join_spreading_nulls,
 from carelens.operators.pathways import PATHWAY_KEYS, STEPPED_CLASS
 from carelens.operators.referrals import pathway_referral_dates
 from carelens.operators.stats import exact_quantiles
+from carelens.operators.waiting import waiting_list
 from carelens.plans.therapy import TherapyModel
 
 PATHWAY = "PathwayID"
@@ -192,3 +193,14 @@ def intensity_mix_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return (join_null_safe(per_class, totals, keys, "left")
             .select(*keys, "therapy_intensity", "pathways",
                     safe_ratio(F.col("pathways"), F.col("__total")).alias("share")))
+
+
+def waiting_list_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and month end, referred pathways not yet seen, and how many waited over 6 and 18 weeks."""
+    model = TherapyModel(spark, data_dir)
+    # two numbers, the first and last reporting month, bound the months reported
+    first_month, last_month = model.referrals.agg(F.min("Unique_MonthID"), F.max("Unique_MonthID")).first()
+    if first_month is None:
+        # no referral records: an empty range of months
+        first_month, last_month = 1, 0
+    return waiting_list(model.referrals, model.care_contact_intensities(), first_month, last_month)
