@@ -204,3 +204,31 @@ def waiting_list_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         # no referral records: an empty range of months
         first_month, last_month = 1, 0
     return waiting_list(model.referrals, model.care_contact_intensities(), first_month, last_month)
+
+
+def recovery_rate_by_provider_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per baseline provider and month of last contact, completed pathways and their recovery rates.
+
+    Counts pathways that completed treatment, by the calendar month of their
+    last attended or internet contact: completed, eligible (also at caseness),
+    recovered (eligible and recovered) and improved (reliable improvement).
+    The month is joined from the pathway summary on (person, pathway), a null
+    person matching a null person.
+    """
+    model = TherapyModel(spark, data_dir)
+    completed = (model.outcomes_and_predictors_with_flags()
+                 .where(F.col("OrgID_Provider").isNotNull() & F.col("CompletedTreatment_Flag"))
+                 .select(*PATHWAY_KEYS, "OrgID_Provider", "Caseness_Flag", "Recovery_Flag",
+                         "ReliableImprovement_Flag"))
+    ends = model.pathway_summary().select(*PATHWAY_KEYS, F.trunc("last_contact", "month").alias("end_month"))
+    rows = join_null_safe(completed, ends, PATHWAY_KEYS, "left")
+    eligible = F.col("Caseness_Flag")
+    report = (rows.groupBy("OrgID_Provider", "end_month")
+              .agg(_count_pathways().alias("completed"),
+                   _count_pathways(eligible).alias("eligible"),
+                   _count_pathways(eligible & F.col("Recovery_Flag")).alias("recovered"),
+                   _count_pathways(F.col("ReliableImprovement_Flag")).alias("improved")))
+    return report.select(
+        "OrgID_Provider", "end_month", "completed", "eligible", "recovered", "improved",
+        safe_ratio(F.col("recovered"), F.col("eligible")).alias("recovery_rate"),
+        safe_ratio(F.col("improved"), F.col("completed")).alias("improvement_rate"))
