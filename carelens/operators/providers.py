@@ -49,6 +49,30 @@ def average_sessions_per_patient(contacts: DataFrame) -> DataFrame:
                     .alias("average_sessions_per_patient")))
 
 
+def appointment_metrics(contacts: DataFrame, true_yearly_rate: bool = False) -> DataFrame:
+    """``average_sessions_per_patient`` and ``sessions_per_year`` in one aggregation.
+
+    The sum over patients of each patient's distinct appointments is the
+    number of distinct (patient, appointment) pairs, a null patient being one
+    more patient key, so all four counts are distinct counts per provider.
+    Spark evaluates them together: one read of the appointments, one shuffle
+    on (provider, counted value) that spreads a large provider, and a
+    per-provider final step. As in :func:`org_level_predictors`, the null
+    provider gets no ``sessions_per_year``.
+    """
+    cid, person = F.col("Unique_CareContactID"), F.col("Person_ID")
+    stats = (contacts.groupBy(PROVIDER)
+             .agg(F.count_distinct(cid).alias("__contacts"),
+                  F.count_distinct("Unique_MonthID").alias("__months"),
+                  F.count_distinct(F.when(cid.isNotNull(), F.struct(person, cid))).alias("__sessions"),
+                  F.count_distinct(person).alias("__persons")))
+    return stats.select(
+        PROVIDER,
+        safe_ratio(F.col("__sessions"), F.col("__persons")).alias("average_sessions_per_patient"),
+        F.when(F.col(PROVIDER).isNotNull(),
+               _per_year(F.col("__contacts"), F.col("__months"), true_yearly_rate)).alias("sessions_per_year"))
+
+
 def proportion_stepped_up(pathways: DataFrame, referrals: DataFrame) -> DataFrame:
     """Share of a provider's low-or-stepped pathways that were stepped up.
 
@@ -92,10 +116,11 @@ def org_level_predictors(contacts: DataFrame, intensities: DataFrame, pathways:
     broadcasts them at runtime once their measured size is under the broadcast
     threshold and falls back to a shuffle join otherwise. A null provider
     matches nothing, so its row carries null in the last four columns.
+
+    The two metrics over all appointments come from one aggregation, so the
+    appointment table is read once for both (see :func:`appointment_metrics`).
     """
-    base = average_sessions_per_patient(contacts)
-    return (base
-            .join(sessions_per_year(contacts, true_yearly_rate), PROVIDER, "left")
+    return (appointment_metrics(contacts, true_yearly_rate)
             .join(proportion_stepped_up(pathways, referrals), PROVIDER, "left")
             .join(intensity_sessions_per_year(intensities, true_yearly_rate), PROVIDER, "left")
             .select(*ORG_PREDICTOR_COLUMNS))
