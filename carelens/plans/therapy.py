@@ -21,9 +21,10 @@ class TherapyModel:
     """The therapy results of one set of extracts, each built once per instance.
 
     Later results reuse the DataFrames of earlier ones. With ``materialize_to``
-    the two shared intermediates, the contact intensities and the pathway
-    summary, are written there once and read back: every later result starts
-    from those files instead of repeating the appointment-to-procedure join,
+    the shared intermediates, by default the contact intensities ("cci") and
+    the pathway summary ("summary"), or those named in ``shared``, are written
+    there once and read back: every later result starts from those files
+    instead of repeating the appointment-to-procedure join,
     and the written files cut the lineage, so a lost executor costs a re-read
     rather than a recomputation.
     """
@@ -32,9 +33,10 @@ class TherapyModel:
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, *, contacts=None,
                  activities=None, logs=None, referrals=None, persons=None,
-                 materialize_to: str | None = None):
+                 materialize_to: str | None = None, shared: tuple[str, ...] | None = None):
         self.spark = spark
         self.materialize_to = materialize_to
+        self.shared = self.SHARED if shared is None else shared
         ext = Extracts(spark, data_dir) if data_dir else None
         self.contacts = contacts if contacts is not None else ext.care_contacts
         self.activities = activities if activities is not None else ext.care_activities
@@ -46,7 +48,7 @@ class TherapyModel:
     def _memo(self, name, build):
         if name not in self._cache:
             frame = build()
-            if self.materialize_to and name in self.SHARED:
+            if self.materialize_to and name in self.shared:
                 frame = write_and_reload(frame, f"{self.materialize_to}/{name}")
             self._cache[name] = frame
         return self._cache[name]
@@ -122,14 +124,24 @@ def person_level_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     return TherapyModel(spark, data_dir).person_level_predictors()
 
 
-def org_level_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five size and case-mix metrics per provider (per-year rates divided by 12)."""
-    return TherapyModel(spark, data_dir).org_level_predictors()
+def org_level_predictors(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
+    """Five size and case-mix metrics per provider (per-year rates divided by 12).
+
+    The contact intensities feed both the intensity rates and the pathway
+    classes behind the stepped-up share, so they are written once under
+    ``work_path`` (a new folder under the shared storage folder by default)
+    rather than built twice.
+    """
+    work = work_path or fresh_path(spark, "org_level_predictors_work")
+    return TherapyModel(spark, data_dir, materialize_to=work, shared=("cci",)).org_level_predictors()
 
 
-def org_level_predictors_annualised(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The provider metrics with true yearly rates (monthly mean times 12)."""
-    return TherapyModel(spark, data_dir).org_level_predictors(true_yearly_rate=True)
+def org_level_predictors_annualised(spark: SparkSession, data_dir: str,
+                                    work_path: str | None = None) -> DataFrame:
+    """The provider metrics with true yearly rates (monthly mean times 12), intermediates written once."""
+    work = work_path or fresh_path(spark, "org_level_predictors_work")
+    model = TherapyModel(spark, data_dir, materialize_to=work, shared=("cci",))
+    return model.org_level_predictors(true_yearly_rate=True)
 
 
 def presenting_complaint_recode(spark: SparkSession, data_dir: str) -> DataFrame:
