@@ -154,12 +154,23 @@ def referral_to_treatment_wait(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _provider_waits(model: TherapyModel) -> DataFrame:
-    providers = (model.outcomes_and_predictors().where(F.col("OrgID_Provider").isNotNull())
-                 .select(*PATHWAY_KEYS, "OrgID_Provider").distinct())
-    waits = _waits(model).select(*PATHWAY_KEYS, F.col("days_to_first_contact").alias("wait"))
-    return (join_null_safe(providers, waits, PATHWAY_KEYS, "inner")
+    """Distinct (baseline provider, pathway, days to first contact) triples.
+
+    The baseline provider is the provider of a usable referral record in the
+    calendar month of the first contact, as in the feature table; only that
+    join is needed, not the whole table.
+    """
+    pi = model.pathway_intensities()
+    baseline = (model.initial_scores().where(F.col("OrgID_Provider").isNotNull())
+                .select(F.col(PATHWAY).alias("__b_pathway"), F.col("RecordStartDate").alias("__b_start"),
+                        "OrgID_Provider"))
+    at_baseline = pi.join(baseline, (pi[PATHWAY] == baseline["__b_pathway"])
+                          & (F.trunc(pi["first_contact"], "month") == baseline["__b_start"]))
+    wait = F.datediff("first_contact", "referral_date")
+    return (at_baseline.join(pathway_referral_dates(model.referrals), PATHWAY)
+            .select("OrgID_Provider", PATHWAY, wait.alias("wait"))
             .where(F.col("wait").isNotNull())
-            .select("OrgID_Provider", PATHWAY, "wait").distinct())
+            .distinct())
 
 
 def provider_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
