@@ -176,10 +176,9 @@ def _provider_waits(model: TherapyModel) -> DataFrame:
 def provider_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider, the exact median, 90th percentile and mean referral-to-first-contact wait."""
     pairs = _provider_waits(TherapyModel(spark, data_dir))
-    counts = pairs.groupBy("OrgID_Provider").agg(F.count(F.lit(1)).alias("pathways"),
-                                                 F.avg("wait").alias("mean_wait"))
-    quantiles = exact_quantiles(pairs, "OrgID_Provider", "wait", {"median_wait": 0.5, "p90_wait": 0.9})
-    return counts.join(quantiles, "OrgID_Provider").select(
+    summary = exact_quantiles(pairs, "OrgID_Provider", "wait", {"median_wait": 0.5, "p90_wait": 0.9},
+                              count="pathways", mean="mean_wait")
+    return summary.select(
         "OrgID_Provider", "pathways", F.col("median_wait").cast("int"), F.col("p90_wait").cast("int"),
         "mean_wait")
 
