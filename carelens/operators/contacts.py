@@ -9,6 +9,7 @@ from carelens.functions.codes import activity_intensity, OTHER, LOW
 
 ATTENDED_APPOINTMENT_TYPES = ("01", "02", "03", "05")  # assessment and/or treatment
 ATTENDED_CODES = ("5", "6")  # attended on time, or late but seen
+DID_NOT_ATTEND_CODE = "3"  # did not attend, no advance warning given
 ASSESSMENT_TYPE = "01"
 ASSESSMENT_TYPES = ("01", "03")
 INTERNET_APP_TYPE = "Internet Enabled Therapy"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.codes import HIGH, LOW
 from carelens.functions.periods import financial_year
-from carelens.operators.contacts import ATTENDED_CODES
+from carelens.operators.contacts import ATTENDED_CODES, DID_NOT_ATTEND_CODE
 from carelens.operators.common import safe_ratio
 from carelens.plans.therapy import TherapyModel
 from carelens.sources.tables import read_table
@@ -58,7 +58,7 @@ def attendance_by_provider_month(spark: SparkSession, data_dir: str) -> DataFram
               .groupBy("OrgID_Provider", "month")
               .agg(F.count_distinct(cid).alias("appointments"),
                    F.count_distinct(F.when(code.isin(*ATTENDED_CODES), cid)).alias("attended"),
-                   F.count_distinct(F.when(code == F.lit("3"), cid)).alias("did_not_attend")))
+                   F.count_distinct(F.when(code == F.lit(DID_NOT_ATTEND_CODE), cid)).alias("did_not_attend")))
     return report.withColumn("attendance_rate", safe_ratio(F.col("attended"), F.col("appointments")))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.operators.contacts import ATTENDED_CODES, DID_NOT_ATTEND_CODE
 from carelens.operators.common import join_null_safe, left_join_spreading_nulls, safe_ratio
 from carelens.operators.pathways import PATHWAY_KEYS, STEPPED_CLASS
 from carelens.operators.referrals import pathway_referral_dates
@@ -205,6 +206,32 @@ def intensity_mix_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
                     safe_ratio(F.col("pathways"), F.col("__total")).alias("share")))
 
 
+def missed_appointments_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per therapy intensity class, booked, attended and missed appointments and the missed share.
+
+    Shows whether pathways of one intensity lose more sessions to
+    non-attendance. Appointments are every distinct appointment ID among a
+    pathway's appointment rows, whatever their type or outcome; attended ones
+    have a row coded 5 or 6, missed ones a row coded 3. Each pathway is first
+    reduced to its three counts (a partial aggregation keyed by pathway and
+    appointment), so the join with the pathway classes meets one row per
+    pathway on each side. Pathways without any attended appointment or
+    internet-therapy day have no class and form the null group.
+    """
+    model = TherapyModel(spark, data_dir)
+    cid, code = F.col("Unique_CareContactID"), F.col("AttendOrDNACode")
+    per_pathway = (model.contacts.groupBy(*PATHWAY_KEYS)
+                   .agg(F.count_distinct(cid).alias("appointments"),
+                        F.count_distinct(F.when(code.isin(*ATTENDED_CODES), cid)).alias("attended"),
+                        F.count_distinct(F.when(code == F.lit(DID_NOT_ATTEND_CODE), cid)).alias("did_not_attend")))
+    classes = model.pathway_intensities().select(*PATHWAY_KEYS, "therapy_intensity")
+    rows = join_null_safe(per_pathway, classes, PATHWAY_KEYS, "left")
+    report = (rows.groupBy("therapy_intensity")
+              .agg(F.count(F.lit(1)).alias("pathways"), F.sum("appointments").alias("appointments"),
+                   F.sum("attended").alias("attended"), F.sum("did_not_attend").alias("did_not_attend")))
+    return report.withColumn("did_not_attend_rate", safe_ratio(F.col("did_not_attend"), F.col("appointments")))
+
+
 def waiting_list_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider and month end, referred pathways not yet seen, and how many waited over 6 and 18 weeks."""
     model = TherapyModel(spark, data_dir)
