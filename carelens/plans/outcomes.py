@@ -232,6 +232,28 @@ def missed_appointments_by_intensity(spark: SparkSession, data_dir: str) -> Data
     return report.withColumn("did_not_attend_rate", safe_ratio(F.col("did_not_attend"), F.col("appointments")))
 
 
+def treatment_sessions_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatment dose against recovery: contacts per pathway by intensity class and recovery.
+
+    Among pathways at caseness that completed treatment before the outcome
+    cutoff, per therapy intensity class and recovery flag: the number of
+    pathways and the mean, exact median and exact 90th percentile of their
+    treatment contacts (attended contacts other than assessments, as counted
+    for the intensity class). Each side of the join holds one row per
+    pathway, and the quantiles come from a per-group histogram of contact
+    counts, so a large group costs no more than its distinct counts.
+    """
+    model = TherapyModel(spark, data_dir)
+    eligible = (model.pathway_outcomes()
+                .where(F.col("Caseness_Flag") & F.col("CompletedTreatment_Flag"))
+                .select(PATHWAY, F.col("Recovery_Flag").alias("recovered")))
+    rows = model.pathway_intensities().select(*PATHWAY_KEYS, "therapy_intensity", "contacts").join(eligible, PATHWAY)
+    summary = exact_quantiles(rows, ["therapy_intensity", "recovered"], "contacts",
+                              {"median_contacts": 0.5, "p90_contacts": 0.9}, count="pathways", mean="mean_contacts")
+    return summary.select("therapy_intensity", "recovered", "pathways", "mean_contacts", "median_contacts",
+                          "p90_contacts")
+
+
 def waiting_list_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider and month end, referred pathways not yet seen, and how many waited over 6 and 18 weeks."""
     model = TherapyModel(spark, data_dir)
