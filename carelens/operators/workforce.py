@@ -147,6 +147,28 @@ def workforce_age_profile(flows: DataFrame) -> DataFrame:
                  F.count_distinct(PERSON).alias("headcount")))
 
 
+def joiner_retention(flows: DataFrame) -> DataFrame:
+    """Year-end joiners per profession and how many of them leave the workforce within a year.
+
+    A joiner had no occupation a year earlier; a leaving joiner also has none
+    a year later. Headcounts are distinct staff members, WTE sums are over the
+    joiners' rows. The share is null where joiner WTE is zero. At the last
+    year end of the data nobody can be seen a year later, so every joiner
+    there counts as leaving.
+    """
+    joined = F.col("joiner") > 0
+    leaving = joined & (F.col("leaver") > 0)
+    report = (financial_year_ends(flows)
+              .groupBy(DATE, "profession")
+              .agg(F.count_distinct(F.when(joined, F.col(PERSON))).alias("joiners"),
+                   _sum("joiner", "joiner_fte"),
+                   F.count_distinct(F.when(leaving, F.col(PERSON))).alias("leaving_joiners"),
+                   F.sum(F.when(leaving, F.col("leaver")).otherwise(F.lit(0))).cast(SUM_TYPE)
+                   .alias("leaving_joiner_fte")))
+    fte = F.col("joiner_fte")
+    return report.withColumn("leaving_share", F.when(fte != 0, safe_ratio(F.col("leaving_joiner_fte"), fte)))
+
+
 def organisation_moves(transitions: DataFrame) -> DataFrame:
     """Year-end staff in a different organisation from a year earlier, by origin and destination."""
     origin, dest = F.col("Org_Ocs_Code_From_Yearly_Working"), F.col("Org_Ocs_Code")

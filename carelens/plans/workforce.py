@@ -54,6 +54,11 @@ def leaver_rate_by_profession(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.leaver_rates(W.workforce_time_series(_flows(spark, data_dir)))
 
 
+def joiner_retention_by_profession(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-end joiners per profession and the share of their WTE that leaves within a year."""
+    return W.joiner_retention(_flows(spark, data_dir))
+
+
 def workforce_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-end WTE, leaver WTE and headcount by profession and age band."""
     return W.workforce_age_profile(_flows(spark, data_dir))
