@@ -15,9 +15,14 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
     the files instead of recomputing the plan, and a lost executor costs only
     a re-read.
     """
-    writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Rows of one folder gather into few tasks of about the advisory size:
+        # adaptive execution merges small partitions and splits a folder
+        # holding very many rows, instead of every task writing a small file
+        # into every folder.
+        writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
+    else:
+        writer = df.write.mode(mode)
     writer.parquet(path)
     # partition columns come back last; restore the result's own column order
     return df.sparkSession.read.parquet(path).select(*df.columns)
