@@ -73,7 +73,7 @@ def upsert_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int =
     staged = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
     if not _exists(spark, path):
         first = combine(None, staged) if combine else staged
-        first.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        first.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         return
     staging = f"{path}/_staging-{uuid.uuid4().hex[:12]}"
     staged = write_and_reload(staged, staging)
@@ -83,7 +83,9 @@ def upsert_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int =
     incoming = staged.select(*keys)
     kept = current.join(incoming, null_safe_join_condition(current, incoming, keys), "left_anti")
     changed = combine(current, staged) if combine else staged
-    (kept.unionByName(changed.select(*current.columns))
+    # rebalanced by bucket, so each rewritten bucket gets few files rather
+    # than one from every task
+    (kept.unionByName(changed.select(*current.columns)).hint("rebalance", BUCKET)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
     _remove(spark, staging)
