@@ -112,6 +112,19 @@ def recovery_by_deprivation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_recovery_rate(flagged.groupBy("IndicesOfDeprivationDecile").agg(*_recovery_counts()))
 
 
+def recovery_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recovery rate by gender code and ten-year age band at referral.
+
+    The band is the age at referral rounded down to a multiple of ten; a
+    missing age or gender stays a null group of its own. Counts are distinct
+    pathways, so a pathway on several feature rows counts once per group.
+    """
+    flagged = TherapyModel(spark, data_dir).outcomes_and_predictors_with_flags()
+    band = (F.floor(F.col("Age_ReferralRequest_ReceivedDate") / 10) * 10).cast("int")
+    return _with_recovery_rate(flagged.withColumn("age_band", band)
+                               .groupBy("Gender", "age_band").agg(*_recovery_counts()))
+
+
 def score_change_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean baseline-to-last change in PHQ9, GAD and WSAS per intensity class."""
     features = TherapyModel(spark, data_dir).outcomes_and_predictors()
