@@ -35,7 +35,7 @@ def _stable_boundary(text: str, left: list[int], right: list[int], begin: int, e
     """The last place in text[begin:end] at which both encodings can be parted."""
     common = set(right).intersection(left[bisect_left(left, begin) :])
     return max(
-        (at for at in common if begin < at < end and text[at - 1].isspace() and not text[at].isspace()), default=None
+        (at for at in common if begin < at < end and text[at - 1] in " \t\r\n" and not text[at].isspace()), default=None
     )
 
 
