@@ -9,6 +9,7 @@ same word or piece again. Ids are packed as little-endian unsigned 32-bit intege
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from functools import lru_cache
 
@@ -43,19 +44,22 @@ class WordEncoder:
             raise ValueError(f"{path} doesn't drop white space, so its tokens can reach over word ends")
         self._split = regex.compile(steps[0]["pattern"]["Regex"]).findall
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._special = tuple(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(special) or r"(?!)").search
+        self._normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        printable = "".join(map(chr, range(33, 127)))
+        self._only_lowers = self._normalize(printable) == printable.lower()
         self._pieces = Memo(self._encode_piece)
-        self._words = Memo(self._encode_word)
+        self._words = Memo(self._encode_word, limit=1_000_000)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text, without begin or end tokens."""
         return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
     def _encode_word(self, word: str) -> bytes:
-        if max(word, default="") > _SETTLED or any(token in word for token in self._special):
+        if self._special(word) or max(word, default="") > _SETTLED:
             return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        normalizer = self.tokenizer.normalizer
-        plain = normalizer.normalize_str(word) if normalizer else word
+        plain = word.lower() if self._only_lowers and word.isascii() and word.isprintable() else self._normalize(word)
         return b"".join(map(self._pieces.__getitem__, self._split(plain)))
 
     def _encode_piece(self, piece: str) -> bytes:
