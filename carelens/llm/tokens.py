@@ -49,8 +49,8 @@ class WordEncoder:
         self._normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         printable = "".join(map(chr, range(33, 127)))
         self._only_lowers = self._normalize(printable) == printable.lower()
-        self._pieces = Memo(self._encode_piece)
-        self._words = Memo(self._encode_word, limit=1_000_000)
+        self._pieces = Memo(self._encode_piece, limit=150_000)
+        self._words = Memo(self._encode_word, limit=800_000)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text, without begin or end tokens."""
