@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators.common import distinct_rows_with_counts
 from carelens.session import stable_path
-from carelens.sources.sinks import BUCKET, read_keyed_table, upsert_by_key, write_and_reload
+from carelens.sources.sinks import read_applied_months, read_keyed_table, record_months, upsert_by_key
 from carelens.sources.tables import read_table
 
 REFERRAL_STATE_COLUMNS = ["PathwayID", "Unique_MonthID", "submissions", "Person_ID", "OrgID_Provider",
@@ -38,17 +38,17 @@ def _referral_combine(stored: DataFrame | None, updates: DataFrame) -> DataFrame
         fresh = updates.join(s, updates["PathwayID"] == s["__p"], "left")
         base_month, base_subs = F.col("__sm"), F.coalesce(F.col("__ss"), F.lit(0).cast("long"))
     newer = fresh.where(base_month.isNull() | (F.col("Unique_MonthID") > base_month))
-    per_pathway = (newer.groupBy("PathwayID", BUCKET)
+    per_pathway = (newer.groupBy("PathwayID")
                    .agg(F.max(F.struct("Unique_MonthID", "__row")).alias("__last"),
                         F.sum("__n").alias("__added"), F.first(base_subs).alias("__base")))
     return per_pathway.select(
         "PathwayID", F.col("__last.Unique_MonthID").alias("Unique_MonthID"),
         (F.col("__base") + F.col("__added")).cast("long").alias("submissions"),
-        *[F.col(f"__last.__row.{c}").alias(c) for c in REFERRAL_STATE_COLUMNS[3:]], BUCKET)
+        *[F.col(f"__last.__row.{c}").alias(c) for c in REFERRAL_STATE_COLUMNS[3:]])
 
 
 def apply_referral_months(spark: SparkSession, referrals: DataFrame, state_path: str,
-                          months_per_step: int = 12) -> DataFrame:
+                          months_per_step: int = 1) -> DataFrame:
     """Apply monthly referral submissions in month order as upserts keyed by pathway.
 
     Months are applied in steps of ``months_per_step``; after each step its
@@ -60,17 +60,14 @@ def apply_referral_months(spark: SparkSession, referrals: DataFrame, state_path:
     table, progress = f"{state_path}/table", f"{state_path}/applied_months"
     # the distinct reporting months (a few hundred at most) reach the driver
     months = sorted(r[0] for r in referrals.select("Unique_MonthID").distinct().collect() if r[0] is not None)
-    try:
-        done = {r[0] for r in spark.read.parquet(progress).select("Unique_MonthID").collect()}
-    except Exception:
-        done = set()
+    done = read_applied_months(spark, progress)
     pending = [m for m in months if m not in done]
     for start in range(0, len(pending), months_per_step):
         step = pending[start:start + months_per_step]
         batch = _latest_by_pathway_month(referrals.where(F.col("Unique_MonthID").isin(step)))
         upsert_by_key(batch, table, ["PathwayID"], combine=_referral_combine)
-        spark.createDataFrame([(m,) for m in step], "Unique_MonthID int").write.mode("append").parquet(progress)
-    return read_keyed_table(spark, table).select(*REFERRAL_STATE_COLUMNS)
+        record_months(spark, step, progress)
+    return read_keyed_table(spark, table, ["PathwayID"]).select(*REFERRAL_STATE_COLUMNS)
 
 
 def referral_current_state(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
@@ -110,4 +107,4 @@ def contact_submission_merge(spark: SparkSession, data_dir: str, state_path: str
     state = state_path or stable_path(spark, "contact_submission_merge", data_dir)
     summary = contact_summary(read_table(spark, data_dir, "care_contacts"))
     upsert_by_key(summary, f"{state}/table", ["Unique_CareContactID"], combine=_contact_combine)
-    return read_keyed_table(spark, f"{state}/table").select(*CONTACT_STATE_COLUMNS)
+    return read_keyed_table(spark, f"{state}/table", ["Unique_CareContactID"]).select(*CONTACT_STATE_COLUMNS)

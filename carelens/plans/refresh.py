@@ -28,7 +28,7 @@ from carelens.operators import providers as PR
 from carelens.operators.persons import person_level_predictors
 from carelens.plans.therapy import TherapyModel
 from carelens.session import fresh_path, stable_path
-from carelens.sources.sinks import read_keyed_table, upsert_by_key, write_and_reload
+from carelens.sources.sinks import read_applied_months, read_keyed_table, record_months, upsert_by_key, write_and_reload
 from carelens.sources.tables import Extracts
 
 MONTH, PATHWAY, PERSON, PROVIDER = "Unique_MonthID", "PathwayID", "Person_ID", "OrgID_Provider"
@@ -61,7 +61,7 @@ def refresh_month(spark: SparkSession, inputs: dict[str, DataFrame], months: lis
                                    model.last_scores())
     upsert_by_key(features, f"{state_path}/pathways", [PATHWAY])
 
-    stored = read_keyed_table(spark, f"{state_path}/pathways")
+    stored = read_keyed_table(spark, f"{state_path}/pathways", [PATHWAY])
     providers = _ids([new["contacts"], new["logs"], upto["referrals"].join(touched, PATHWAY, "left_semi")], PROVIDER)
     providers = write_and_reload(providers, fresh_path(spark, "refresh_providers"))
 
@@ -77,8 +77,8 @@ def refresh_month(spark: SparkSession, inputs: dict[str, DataFrame], months: lis
 
 def read_feature_table(spark: SparkSession, state_path: str) -> DataFrame:
     """The stored feature table: pathway features joined to the current provider metrics."""
-    return FT.attach_provider_metrics(read_keyed_table(spark, f"{state_path}/pathways"),
-                                      read_keyed_table(spark, f"{state_path}/providers"))
+    return FT.attach_provider_metrics(read_keyed_table(spark, f"{state_path}/pathways", [PATHWAY]),
+                                      read_keyed_table(spark, f"{state_path}/providers", [PROVIDER]))
 
 
 def refresh_feature_table(spark: SparkSession, inputs: dict[str, DataFrame], state_path: str,
@@ -95,15 +95,12 @@ def refresh_feature_table(spark: SparkSession, inputs: dict[str, DataFrame], sta
     month_frames = [inputs[k].select(MONTH) for k in ("contacts", "logs", "referrals", "persons")]
     months = sorted(r[0] for r in reduce(DataFrame.unionByName, month_frames).distinct().collect()
                     if r[0] is not None and (through_month is None or r[0] <= through_month))
-    try:
-        done = {r[0] for r in spark.read.parquet(progress).collect()}
-    except Exception:
-        done = set()
+    done = read_applied_months(spark, progress)
     pending = [m for m in months if m not in done]
     for start in range(0, len(pending), months_per_step):
         step = pending[start:start + months_per_step]
         refresh_month(spark, inputs, step, state_path)
-        spark.createDataFrame([(m,) for m in step], "Unique_MonthID int").write.mode("append").parquet(progress)
+        record_months(spark, step, progress)
     return read_feature_table(spark, state_path)
 
 

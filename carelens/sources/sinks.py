@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -23,69 +24,91 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
         writer = df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
     else:
         writer = df.write.mode(mode)
-    writer.parquet(path)
+    # static: a rerun into the same folder leaves no folder of an earlier result behind
+    writer.option("partitionOverwriteMode", "static").parquet(path)
     # partition columns come back last; restore the result's own column order
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-BUCKET = "__bucket"
+STEP = "__step"
 
+#: Steps after which a keyed table is written anew as one base, so that reads stay cheap.
+COMPACT_AFTER = 12
 
-def _exists(spark, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+#: Folders written by this process; only these are ever removed.
+_written: set[str] = set()
 
 
-def _remove(spark, path: str) -> None:
-    """Delete a folder this module created, through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
 
-def read_keyed_table(spark, path: str):
-    """Read a table written by :func:`upsert_by_key`, without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def _recorded(spark: SparkSession, path: str, kind: str) -> list[int]:
+    """Numbers of the completely written steps or bases of a keyed table.
 
+    A folder counts once Spark has put its success mark there, which it does
+    last. Only a missing table gives an empty list; any other failure raises.
+    """
+    files, marks = _file_system(spark, f"{path}/{kind}-*/_SUCCESS")
+    return sorted(int(m.getPath().getParent().getName().split("-")[1]) for m in files.globStatus(marks) or [])
 
-def upsert_by_key(updates: DataFrame, path: str, keys: list[str], buckets: int = 64,
-                  combine=None) -> None:
-    """Merge rows into a Parquet table by key: a row replaces the stored row with the same key.
 
-    Keys compare null-safely. The table is partitioned into ``buckets`` hash
-    buckets of the key; only the buckets the update touches are read, merged
-    and rewritten (dynamic partition overwrite), so a small update rewrites a
-    small part of the table. Applying the same update twice gives the same
-    table, which makes the merge safe to repeat after a failure.
+def read_keyed_table(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
+    """The current rows of a table written by :func:`upsert_by_key`; None if there is none yet.
 
-    The update is computed once: it is written to a staging folder inside the
-    table's folder (its leading underscore hides it from readers), and both the
-    list of touched buckets and the merge read the staged files. The staging
-    folder is removed after the merge.
+    A key's rows are those of the latest recorded step that has it.
+    """
+    bases, steps = _recorded(spark, path, "base"), _recorded(spark, path, "step")
+    base = bases[-1:]
+    folders = [(n, f"{path}/base-{n}") for n in base]
+    folders += [(n, f"{path}/step-{n}") for n in steps if not base or n > base[0]]
+    if not folders:
+        return None
+    schema = spark.read.parquet(folders[0][1]).schema
+    parts = [spark.read.schema(schema).parquet(folder).withColumn(STEP, F.lit(n)) for n, folder in folders]
+    if len(parts) == 1:
+        return parts[0].drop(STEP)
+    latest = F.max(STEP).over(Window.partitionBy(*keys))
+    return reduce(DataFrame.union, parts).withColumn("__latest", latest).where(f"{STEP} = __latest").drop(STEP, "__latest")
+
+
+def upsert_by_key(updates: DataFrame, path: str, keys: list[str], combine=None) -> None:
+    """Merge rows into a Parquet table by key: a row replaces the stored rows with the same key.
+
+    Keys compare null-safely. Only the changed rows are written, to a new folder
+    that readers use once it is complete. A stop before that leaves the table as
+    it was, and the next update overwrites the unfinished folder. ``combine``
+    makes the rows to write from the stored table (None at first) and the
+    updates. Every ``COMPACT_AFTER`` steps the table is written anew as a base;
+    folders that it replaces are removed if this process wrote them.
     """
-    from carelens.operators.common import null_safe_join_condition
-    from pyspark.sql import functions as F
-
     spark = updates.sparkSession
-    staged = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    if not _exists(spark, path):
-        first = combine(None, staged) if combine else staged
-        first.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        return
-    staging = f"{path}/_staging-{uuid.uuid4().hex[:12]}"
-    staged = write_and_reload(staged, staging)
-    # at most `buckets` small integers reach the driver
-    touched = [row[0] for row in staged.select(BUCKET).distinct().collect()]
-    current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    incoming = staged.select(*keys)
-    kept = current.join(incoming, null_safe_join_condition(current, incoming, keys), "left_anti")
-    changed = combine(current, staged) if combine else staged
-    # rebalanced by bucket, so each rewritten bucket gets few files rather
-    # than one from every task
-    (kept.unionByName(changed.select(*current.columns)).hint("rebalance", BUCKET)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    _remove(spark, staging)
+    steps, bases = _recorded(spark, path, "step"), _recorded(spark, path, "base")
+    number = max([0, *steps, *bases]) + 1
+    changed = combine(read_keyed_table(spark, path, keys), updates) if combine else updates
+    _write(changed, f"{path}/step-{number}")
+    since = [n for n in steps if n > max([0, *bases])]
+    if len(since) + 1 >= COMPACT_AFTER:
+        _write(read_keyed_table(spark, path, keys), f"{path}/base-{number}")
+        replaced = [f"{path}/step-{n}" for n in [*steps, number]] + [f"{path}/base-{n}" for n in bases]
+        for folder in _written.intersection(replaced):
+            files, target = _file_system(spark, folder)
+            files.delete(target, True)
+            _written.remove(folder)
+
+
+def _write(rows: DataFrame, folder: str) -> None:
+    rows.write.mode("overwrite").parquet(folder)
+    _written.add(folder)
+
+
+def record_months(spark: SparkSession, months: list[int], path: str) -> None:
+    """Note months as applied."""
+    spark.createDataFrame([(m,) for m in months], "month int").coalesce(1).write.mode("append").parquet(path)
+
+
+def read_applied_months(spark: SparkSession, path: str) -> set[int]:
+    """The months noted so far; a few hundred at most. Only a missing folder means none."""
+    files, target = _file_system(spark, path)
+    return {row.month for row in spark.read.schema("month int").parquet(path).collect()} if files.exists(target) else set()

@@ -64,7 +64,7 @@ def run_contact_intensity_stream(spark: SparkSession, contacts_path: str, logs_p
     output = f"{state_path}/table"
     run_until_caught_up(current, f"{state_path}/checkpoint",
                         _upsert_batch(output, CONTACT_KEYS, CONTACT_INTENSITY_COLUMNS))
-    return read_keyed_table(spark, output).select(*CONTACT_INTENSITY_COLUMNS)
+    return read_keyed_table(spark, output, CONTACT_KEYS).select(*CONTACT_INTENSITY_COLUMNS)
 
 
 def pathway_facts(rows: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def run_pathway_intensity_stream(spark: SparkSession, contacts_path: str, logs_p
     output = f"{state_path}/table"
     run_until_caught_up(classify_facts(facts), f"{state_path}/checkpoint",
                         _upsert_batch(output, PATHWAY_KEYS, PATHWAY_INTENSITY_COLUMNS))
-    return read_keyed_table(spark, output).select(*PATHWAY_INTENSITY_COLUMNS)
+    return read_keyed_table(spark, output, PATHWAY_KEYS).select(*PATHWAY_INTENSITY_COLUMNS)
 
 
 def run_referral_outcomes_stream(spark: SparkSession, referrals_path: str, state_path: str,
@@ -135,7 +135,7 @@ def run_referral_outcomes_stream(spark: SparkSession, referrals_path: str, state
     output = f"{state_path}/table"
     columns = ["PathwayID", *OUTCOME_FLAGS]
     run_until_caught_up(flags, f"{state_path}/checkpoint", _upsert_batch(output, ["PathwayID"], columns))
-    return read_keyed_table(spark, output).select(*columns)
+    return read_keyed_table(spark, output, ["PathwayID"]).select(*columns)
 
 
 def contact_intensity_stream(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
