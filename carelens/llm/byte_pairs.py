@@ -49,8 +49,8 @@ class BytePairEncoder:
             self._automaton.add_word(token.decode("latin-1"), (rank, len(token)))
         self._automaton.make_automaton()
         self._compatible = Memo(self._merge_keeps)
-        self._pieces = Memo(lambda piece: array("I", self.encode_piece(piece.encode())).tobytes())
-        self._spaced = Memo(lambda word: self._encode_split(" " + word))
+        self._pieces = Memo(lambda piece: array("I", self.encode_piece(piece.encode())).tobytes(), limit=300_000)
+        self._spaced = Memo(lambda word: self._encode_split(" " + word), limit=800_000)
 
     def encode(self, text: str) -> bytes:
         """Packed ids of the text; empty for an empty text."""
@@ -71,8 +71,8 @@ class BytePairEncoder:
             return [self.ranks[piece]]
         size = len(piece)
         starting: list[list[tuple[int, int]]] = [[] for _ in range(size + 1)]
-        for last, (token, length) in self._automaton.iter(piece.decode("latin-1")):
-            starting[last - length + 1].append((token, length))
+        for last, match in self._automaton.iter(piece.decode("latin-1")):
+            starting[last - match[1] + 1].append(match)
         ids: list[int] = []
         at, dead, choices = 0, bytearray(size + 1), [starting[0]]
         while at < size:
@@ -93,11 +93,16 @@ class BytePairEncoder:
         """Whether merging the joined bytes of two tokens gives these two tokens."""
         left, right = (self.token_bytes[token] for token in pair)
         parts = [bytes([b]) for b in left + right]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
+        rank, never = self.ranks.get, len(self.ranks)
+        ranks = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < never:
+            at = ranks.index(least)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], never)
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], never)
         return parts == [left, right]
 
 
