@@ -185,7 +185,7 @@ def convert_arc_to_warc(spark: SparkSession, arc_path: str, warc_path: str, orde
     # The text writer puts the record separator after each value and leaves the bytes alone.
     decided.mapInPandas(built, "record binary").select(F.col("record").cast("string")).write.option(
         "lineSep", "\r\n\r\n"
-    ).option("compression", "gzip").text(warc_path)
+    ).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(warc_path)
 
 
 def payload_summary(records: DataFrame) -> DataFrame:
