@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carelens.llm.memo import forget_words
+
 #: A document with fewer words is rejected.
 LEAST_WORDS = 50
 #: The most per cent of words that may stand in repeated three-word windows.
@@ -119,6 +121,7 @@ def quality_report(text: Column) -> Column:
 
     @F.pandas_udf(REPORT_TYPE)
     def report(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        forget_words()
         names = [field.split()[0] for field in REPORT_TYPE.split(", ")]
         for texts in batches:
             yield pd.DataFrame([judge(t or "") for t in texts], columns=names)
@@ -131,6 +134,7 @@ def kept_text(text: Column) -> Column:
 
     @F.pandas_udf("string")
     def kept(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_words()
         def of(text: str | None) -> str | None:
             *_, keep, _, clean = judge(text or "")
             return clean if keep else None

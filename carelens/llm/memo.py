@@ -3,15 +3,21 @@
 Text repeats its words, so looking a word up is far cheaper than encoding it
 again. The memory is emptied when it is full, which bounds a worker's memory
 whatever the text; common words return at once.
+
+Spark's worker processes outlive a stage. Operators that need no such memory call
+``forget_words`` when they start, so that an earlier stage's words don't take up theirs.
 """
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Hashable
 
 #: Longer keys are computed each time, so one huge word can't fill the memory.
 LONGEST_KEY = 64
 
+_memories: list[weakref.ref] = []
+
 
 class Memo(dict):
     """A dict that computes missing values and forgets everything at ``limit`` entries."""
@@ -20,6 +26,7 @@ class Memo(dict):
         super().__init__()
         self.compute = compute
         self.limit = limit
+        _memories.append(weakref.ref(self))
 
     def __missing__(self, key):
         value = self.compute(key)
@@ -28,3 +35,10 @@ class Memo(dict):
                 self.clear()
             self[key] = value
         return value
+
+
+def forget_words() -> None:
+    """Empty every memory of this process."""
+    for memory in _memories:
+        if (memo := memory()) is not None:
+            memo.clear()

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelens.llm.memo import forget_words
+
 #: The most documents that the model is fitted on, of each sort; scoring covers all.
 MOST_POSITIVES, MOST_UNLABELLED = 4000, 8000
 
@@ -90,6 +92,7 @@ def _features(documents: DataFrame) -> np.ndarray:
 
     @F.pandas_udf("binary")
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_words()
         for texts in batches:
             yield texts.map(lambda t: text_features(t or "").tobytes())
 
@@ -125,6 +128,7 @@ def quality_score(text: Column, model: QualityModel) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_words()
         for texts in batches:
             yield texts.map(lambda t: float(model.score(text_features(t or "")))).astype("float64")
 

@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from carelens.llm.memo import forget_words
+
 KINDS = ("assign", "access", "hex", "checked", "card")
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
@@ -119,6 +121,7 @@ def secret_spans(text: Column) -> Column:
 
     @F.pandas_udf(SPAN_TYPE)
     def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_words()
         for texts in batches:
             yield texts.map(lambda t: [dict(zip(("kind", "start", "end"), span)) for span in find_secrets(t or "")])
 
@@ -130,6 +133,7 @@ def masked_text(text: Column) -> Column:
 
     @F.pandas_udf("string")
     def masked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_words()
         for texts in batches:
             yield texts.map(mask_secrets, na_action="ignore")
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.components import connected_components
+from carelens.llm.memo import forget_words
 from carelens.session import fresh_path
 from carelens.sources.sinks import write_and_reload
 
@@ -57,6 +58,7 @@ def fingerprint(text: Column, shingle: int = 5) -> Column:
 
     @F.pandas_udf("long")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_words()
         for texts in batches:
             yield texts.map(lambda t: simhash(t or "", shingle)).astype("int64")
 
