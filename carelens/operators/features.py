@@ -26,14 +26,12 @@ FEATURE_COLUMNS = [
 PROVIDER_METRIC_COLUMNS = FEATURE_COLUMNS[-5:]
 
 
-def pathway_features(pathways: DataFrame, persons: DataFrame, initial: DataFrame, last: DataFrame) -> DataFrame:
-    """The feature table without the provider metrics.
+def pathway_scores(pathways: DataFrame, initial: DataFrame, last: DataFrame) -> DataFrame:
+    """Each classified pathway with its baseline record and last scores.
 
     The baseline is every usable record of the pathway whose reporting month
     is the calendar month of the first contact: none leaves the baseline null,
-    two duplicate the pathway. Null keys never match; rows with a null person
-    are spread over the join partitions by their pathway instead of all
-    meeting in one.
+    two duplicate the pathway.
     """
     baseline = initial.select(
         F.col("PathwayID").alias("__b_pathway"), F.col("RecordStartDate").alias("__b_start"),
@@ -41,15 +39,20 @@ def pathway_features(pathways: DataFrame, persons: DataFrame, initial: DataFrame
             "OrgID_Provider", "ReferralRequestReceivedDate", "PresentingComplaintHigherCategory",
             "PresentingComplaintLowerCategory", "ADSM", *score_columns("First"), "WSAS_FirstScore"]],
         F.col("PresentingComplaint").alias("__complaint"))
-    with_person = left_join_spreading_nulls(pathways, persons, "Person_ID", F.col("PathwayID"))
-    with_baseline = with_person.join(
+    with_baseline = pathways.join(
         baseline,
-        (with_person["PathwayID"] == baseline["__b_pathway"])
-        & (F.trunc(with_person["first_contact"], "month") == baseline["__b_start"]),
+        (pathways["PathwayID"] == baseline["__b_pathway"])
+        & (F.trunc(pathways["first_contact"], "month") == baseline["__b_start"]),
         "left")
-    with_last = with_baseline.join(last, "PathwayID", "left")
-    return (with_last.withColumn("PresentingComplaint", recode_complaint(F.col("__complaint")))
-            .select(*[c for c in FEATURE_COLUMNS if c not in PROVIDER_METRIC_COLUMNS]))
+    return (with_baseline.join(last, "PathwayID", "left")
+            .withColumn("PresentingComplaint", recode_complaint(F.col("__complaint")))
+            .select(*[c for c in FEATURE_COLUMNS
+                      if c not in PROVIDER_METRIC_COLUMNS and c not in PERSON_PREDICTOR_COLUMNS[1:]]))
+
+
+def attach_demographics(features: DataFrame, persons: DataFrame) -> DataFrame:
+    """Adds the patient's demographics; rows with a null person match nothing and are spread by pathway."""
+    return left_join_spreading_nulls(features, persons, "Person_ID", F.col("PathwayID"))
 
 
 def attach_provider_metrics(features: DataFrame, providers: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def attach_provider_metrics(features: DataFrame, providers: DataFrame) -> DataFr
 def outcomes_and_predictors(pathways: DataFrame, persons: DataFrame, initial: DataFrame,
                             last: DataFrame, providers: DataFrame) -> DataFrame:
     """Join the pathway classes to demographics, baseline and last scores and provider metrics."""
-    return attach_provider_metrics(pathway_features(pathways, persons, initial, last), providers)
+    return attach_provider_metrics(attach_demographics(pathway_scores(pathways, initial, last), persons), providers)
 
 
 def attach_outcomes(features: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -1,18 +1,21 @@
 """Monthly refresh of the pathway feature table.
 
 The extracts arrive as monthly submissions. After each month the stored
-table equals the feature table built from everything received so far, and
-it is kept as two keyed tables:
+state equals the feature table built from everything received so far. It is
+kept as three keyed tables, joined when read:
 
-- pathway features (everything but the provider metrics), keyed by pathway;
+- pathway features (classes, baseline and last scores), keyed by pathway;
+- demographics, keyed by patient;
 - provider metrics, keyed by provider;
 
-joined when read. A month changes only the pathways with new appointment,
-log or referral rows, or whose patient has new person records, and only the
-providers with new rows or linked to a changed pathway. Those are recomputed
-from the rows received so far and upserted; everything else is left as it
-is. Months applied are recorded, so a restart resumes with the next month,
-and recomputing a month again gives the same rows.
+and the contact intensities, a folder per month: a month's intensities depend
+on that month's rows only, so they are built once and never again.
+
+A month changes only the pathways with new appointment, log or referral rows,
+the patients with new records, and the providers with new rows or linked to a
+changed pathway. Those are recomputed and upserted; everything else is left
+as it is. Months applied are recorded, so a restart resumes with the next
+month, and recomputing a month again gives the same rows.
 """
 
 from __future__ import annotations
@@ -24,11 +27,12 @@ from pyspark.sql import functions as F
 
 from carelens.operators import contacts as C
 from carelens.operators import features as FT
+from carelens.operators import pathways as P
 from carelens.operators import providers as PR
+from carelens.operators import referrals as R
 from carelens.operators.persons import person_level_predictors
-from carelens.plans.therapy import TherapyModel
-from carelens.session import fresh_path, stable_path
-from carelens.sources.sinks import read_applied_months, read_keyed_table, record_months, upsert_by_key, write_and_reload
+from carelens.session import stable_path
+from carelens.sources.sinks import read_applied_months, read_keyed_table, record_months, upsert_by_key
 from carelens.sources.tables import Extracts
 
 MONTH, PATHWAY, PERSON, PROVIDER = "Unique_MonthID", "PathwayID", "Person_ID", "OrgID_Provider"
@@ -38,47 +42,47 @@ def _ids(frames: list[DataFrame], column: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [f.select(column) for f in frames]).where(F.col(column).isNotNull()).distinct()
 
 
-def refresh_month(spark: SparkSession, inputs: dict[str, DataFrame], months: list[int], state_path: str) -> None:
-    """Bring the stored table up to date with the submissions of ``months``."""
-    hi = max(months)
-    upto = {k: (v.where(F.col(MONTH) <= hi) if k != "activities" else v) for k, v in inputs.items()}
-    new = {k: v.where(F.col(MONTH).isin(months)) for k, v in inputs.items() if k != "activities"}
-    new_people = new["persons"].select(PERSON).distinct()
-    touched = _ids([new["contacts"], new["logs"], new["referrals"],
-                    upto["contacts"].join(new_people, PERSON, "left_semi"),
-                    upto["logs"].join(new_people, PERSON, "left_semi")], PATHWAY)
-    touched = write_and_reload(touched, fresh_path(spark, "refresh_pathways"))
-
-    def of_touched(df):
-        return df.join(touched, PATHWAY, "left_semi")
-
-    model = TherapyModel(spark, contacts=of_touched(upto["contacts"]), activities=of_touched(upto["activities"]),
-                         logs=of_touched(upto["logs"]), referrals=of_touched(upto["referrals"]),
-                         persons=upto["persons"])
-    people = _ids([model.contacts, model.logs], PERSON)
-    persons = person_level_predictors(model.persons.join(people, PERSON, "left_semi"))
-    features = FT.pathway_features(model.pathway_intensities(), persons, model.initial_scores(),
-                                   model.last_scores())
-    upsert_by_key(features, f"{state_path}/pathways", [PATHWAY])
-
-    stored = read_keyed_table(spark, f"{state_path}/pathways", [PATHWAY])
-    providers = _ids([new["contacts"], new["logs"], upto["referrals"].join(touched, PATHWAY, "left_semi")], PROVIDER)
-    providers = write_and_reload(providers, fresh_path(spark, "refresh_providers"))
+def add_contact_intensities(inputs: dict[str, DataFrame], months: list[int], path: str) -> DataFrame:
+    """Write the contact intensities of ``months``, a folder each, and return those of all months so far.
 
-    def of_providers(df):
-        return df.join(providers, PROVIDER, "left_semi")
+    Other months' folders stay as they are. A stop while writing is harmless:
+    the months aren't recorded as applied yet, so the next run writes them again.
+    """
+    contacts, logs = (inputs[k].where(F.col(MONTH).isin(months)) for k in ("contacts", "logs"))
+    rows = C.care_contact_intensities(contacts, inputs["activities"], logs)
+    (rows.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MONTH).parquet(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def refresh_month(spark: SparkSession, inputs: dict[str, DataFrame], intensities: DataFrame, months: list[int],
+                  state_path: str) -> None:
+    """Bring the stored tables up to date with the submissions of ``months``."""
+    frames = {**inputs, "intensities": intensities}
+    upto = {k: v.where(F.col(MONTH) <= max(months)) for k, v in frames.items() if k != "activities"}
+    new = {k: v.where(F.col(MONTH).isin(months)) for k, v in upto.items()}
+
+    people = upto["persons"].join(_ids([new["persons"]], PERSON), PERSON, "left_semi")
+    upsert_by_key(person_level_predictors(people), f"{state_path}/persons", [PERSON])
+
+    touched = _ids([new["contacts"], new["logs"], new["referrals"]], PATHWAY)
+    contacts, referrals = (upto[k].join(touched, PATHWAY, "left_semi") for k in ("intensities", "referrals"))
+    features = FT.pathway_scores(P.pathway_intensities(contacts), R.initial_scores(referrals), R.last_scores(referrals))
+    upsert_by_key(features, f"{state_path}/pathways", [PATHWAY])
 
-    contacts_p, logs_p = of_providers(upto["contacts"]), of_providers(upto["logs"])
-    cci = C.care_contact_intensities(contacts_p, upto["activities"], logs_p)
-    metrics = PR.org_level_predictors(contacts_p, cci, stored.select(PATHWAY, "therapy_intensity"),
-                                      of_providers(upto["referrals"]))
+    providers = _ids([new["contacts"], new["logs"], referrals], PROVIDER)
+    of_providers = {k: upto[k].join(providers, PROVIDER, "left_semi") for k in ("contacts", "intensities", "referrals")}
+    classes = read_keyed_table(spark, f"{state_path}/pathways", [PATHWAY]).select(PATHWAY, "therapy_intensity")
+    metrics = PR.org_level_predictors(of_providers["contacts"], of_providers["intensities"], classes,
+                                      of_providers["referrals"])
     upsert_by_key(metrics, f"{state_path}/providers", [PROVIDER])
 
 
 def read_feature_table(spark: SparkSession, state_path: str) -> DataFrame:
-    """The stored feature table: pathway features joined to the current provider metrics."""
-    return FT.attach_provider_metrics(read_keyed_table(spark, f"{state_path}/pathways", [PATHWAY]),
-                                      read_keyed_table(spark, f"{state_path}/providers", [PROVIDER]))
+    """The stored feature table: pathway features joined to current demographics and provider metrics."""
+    pathways, persons, providers = (read_keyed_table(spark, f"{state_path}/{name}", [key]) for name, key in (
+        ("pathways", PATHWAY), ("persons", PERSON), ("providers", PROVIDER)))
+    return FT.attach_provider_metrics(FT.attach_demographics(pathways, persons), providers)
 
 
 def refresh_feature_table(spark: SparkSession, inputs: dict[str, DataFrame], state_path: str,
@@ -97,9 +101,11 @@ def refresh_feature_table(spark: SparkSession, inputs: dict[str, DataFrame], sta
                     if r[0] is not None and (through_month is None or r[0] <= through_month))
     done = read_applied_months(spark, progress)
     pending = [m for m in months if m not in done]
+    if pending:
+        intensities = add_contact_intensities(inputs, pending, f"{state_path}/contact_intensities")
     for start in range(0, len(pending), months_per_step):
         step = pending[start:start + months_per_step]
-        refresh_month(spark, inputs, step, state_path)
+        refresh_month(spark, inputs, intensities, step, state_path)
         record_months(spark, step, progress)
     return read_feature_table(spark, state_path)
 
