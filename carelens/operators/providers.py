@@ -27,28 +27,6 @@ def _per_year(contacts: Column, months: Column, true_yearly_rate: bool) -> Colum
     return monthly * F.lit(12.0) if true_yearly_rate else monthly / F.lit(12.0)
 
 
-def sessions_per_year(contacts: DataFrame, true_yearly_rate: bool = False) -> DataFrame:
-    """Distinct appointments per distinct reporting month, annualised, over all appointments."""
-    return (contacts.groupBy(PROVIDER)
-            .agg(F.count_distinct("Unique_CareContactID").alias("__contacts"),
-                 F.count_distinct("Unique_MonthID").alias("__months"))
-            .select(PROVIDER, _per_year(F.col("__contacts"), F.col("__months"),
-                                        true_yearly_rate).alias("sessions_per_year")))
-
-
-def average_sessions_per_patient(contacts: DataFrame) -> DataFrame:
-    """Distinct appointments per patient, summed, over the provider's distinct patients.
-
-    A null patient adds its appointments to the sum but is not a patient.
-    """
-    per_person = (contacts.groupBy(PROVIDER, "Person_ID")
-                  .agg(F.count_distinct("Unique_CareContactID").alias("__sessions")))
-    return (per_person.groupBy(PROVIDER)
-            .agg(F.sum("__sessions").alias("__sessions"), F.count("Person_ID").alias("__persons"))
-            .select(PROVIDER, safe_ratio(F.col("__sessions"), F.col("__persons"))
-                    .alias("average_sessions_per_patient")))
-
-
 def appointment_metrics(contacts: DataFrame, true_yearly_rate: bool = False) -> DataFrame:
     """``average_sessions_per_patient`` and ``sessions_per_year`` in one aggregation.
 

@@ -202,6 +202,29 @@ def employment_spells(snapshots: DataFrame) -> DataFrame:
                  F.count(DATE).alias("snapshots")))
 
 
+def retention_curve(snapshots: DataFrame) -> DataFrame:
+    """Per profession, the share of new staff still employed after each number of quarters.
+
+    The Kaplan-Meier estimate over employment spells: a spell that reaches the
+    last snapshot is still running and only counts as at risk. Spells of the
+    first snapshot are left out, as their start is unknown. The windows run over
+    one row per profession and number of quarters.
+    """
+    span = snapshots.agg(F.min(DATE).alias("first"), F.max(DATE).alias("last")).first()
+    professions = snapshots.groupBy(PERSON, F.col(DATE).alias("spell_start")).agg(F.max("profession").alias("profession"))
+    running = F.col("spell_end") == F.lit(span["last"])
+    quarters = (quarter_ordinal(F.col("spell_end")) - quarter_ordinal(F.col("spell_start")) + 1).cast("int")
+    lasted = (employment_spells(snapshots).where(F.col("spell_start") > F.lit(span["first"]))
+              .join(professions, [PERSON, "spell_start"])
+              .groupBy("profession", quarters.alias("quarters"))
+              .agg(F.count_if(~running).alias("ended"), F.count_if(running).alias("running")))
+    by_length = Window.partitionBy("profession").orderBy("quarters")
+    at_risk = F.sum(F.col("ended") + F.col("running")).over(by_length.rowsBetween(0, Window.unboundedFollowing))
+    return (lasted.withColumn("at_risk", at_risk)
+            .withColumn("retention", F.product(1 - F.col("ended") / F.col("at_risk")).over(by_length))
+            .select("profession", "quarters", "at_risk", "ended", "running", "retention"))
+
+
 def staff_fte_by_organisation(snapshots: DataFrame) -> DataFrame:
     """Headcount and WTE per organisation and snapshot date, over distinct rows."""
     return (snapshots.distinct()

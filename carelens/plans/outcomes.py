@@ -130,14 +130,11 @@ def recovery_by_internet_therapy(spark: SparkSession, data_dir: str) -> DataFram
 
     A pathway used it when any internet-therapy log row carries its PathwayID.
     The log is reduced to distinct pathway IDs before the join, so every
-    feature row finds at most one partner; feature rows without a PathwayID
-    match nothing and are spread over the join partitions by a hash of the row.
+    feature row finds at most one partner.
     """
     model = TherapyModel(spark, data_dir)
-    users = (model.logs.where(F.col(PATHWAY).isNotNull()).select(PATHWAY).distinct()
-             .withColumn("__used", F.lit(True)))
-    flagged = model.outcomes_and_predictors_with_flags()
-    joined = left_join_spreading_nulls(flagged, users, PATHWAY, F.xxhash64(*flagged.columns))
+    users = model.logs.select(PATHWAY).distinct().withColumn("__used", F.lit(True))
+    joined = model.outcomes_and_predictors_with_flags().join(users, PATHWAY, "left")
     used = F.coalesce(F.col("__used"), F.lit(False)).alias("used_internet_therapy")
     return _with_recovery_rate(joined.groupBy("therapy_intensity", used).agg(*_recovery_counts()))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators import quality as Q
-from carelens.sources.schemas import SCHEMAS
+from carelens.sources.schemas import IDENTIFYING_COLUMNS
 from carelens.sources.sinks import write_and_reload
 from carelens.sources.tables import Extracts, read_table
 from carelens.session import fresh_path
@@ -85,7 +85,7 @@ def repeat_referrals_per_person(spark: SparkSession, data_dir: str) -> DataFrame
 def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct rows, null-key rows and repeated-key rows of each of the six extracts."""
     ext = Extracts(spark, data_dir)
-    profiles = [Q.input_profile(name, getattr(ext, name)) for name in SCHEMAS]
+    profiles = [Q.input_profile(name, getattr(ext, name)) for name in IDENTIFYING_COLUMNS]
     return reduce(DataFrame.unionByName, profiles)
 
 

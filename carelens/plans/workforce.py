@@ -74,6 +74,11 @@ def employment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.employment_spells(_snapshots(spark, data_dir))
 
 
+def staff_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of new staff still employed after each number of quarters, per profession."""
+    return W.retention_curve(_snapshots(spark, data_dir))
+
+
 def staff_fte_by_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headcount and WTE per organisation and snapshot date."""
     return W.staff_fte_by_organisation(_snapshots(spark, data_dir))

@@ -10,7 +10,7 @@ Three ways in, for three situations:
   as text exactly as written.
 
 Quoted fields may contain commas; a doubled quote inside a quoted field reads
-as one quote. Empty fields are null. Fields spanning lines need
+as one quote. Empty fields are null; quoted empty fields are empty text. Fields spanning lines need
 ``multi_line=True``, which stops Spark from splitting a file between tasks,
 so it is off by default.
 """
@@ -18,18 +18,21 @@ so it is off by default.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelens.sources.sinks import file_system
+
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+#: Stands for null unless the caller names a text. With Spark's default, the empty text, quoted empty fields are null too.
+NO_TEXT = "\0"
+
+
 def _reader(spark: SparkSession, multi_line: bool, null_value: str | None):
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    return reader
+    return (spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+            .option("nullValue", NO_TEXT if null_value is None else null_value))
 
 
 def load_csv(spark: SparkSession, path: str, schema: StructType | None = None, *,
@@ -48,22 +51,18 @@ def load_csv_typed(spark: SparkSession, path: str, schema: StructType, *,
 
 
 def first_csv_path(spark: SparkSession, folder: str) -> str:
-    """The smallest path of the ``*.csv`` files directly in a folder.
+    """The smallest path of the ``*.csv`` files directly in a folder; subfolders are not searched.
 
-    The folder is listed by Spark's file index (only the path column is read,
-    never the contents); subfolders are not searched.
+    Hidden files, whose names start with a dot or an underscore, don't count: Spark never reads them.
     """
-    try:
-        listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-                   .option("recursiveFileLookup", "false").load(folder))
-        first = listing.agg(F.min("path").alias("path")).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            raise FileNotFoundError(f"no such folder: {folder}") from exc
-        raise
-    if first is None or first["path"] is None:
+    files, target = file_system(spark, folder)
+    if not files.exists(target):
+        raise FileNotFoundError(f"no such folder: {folder}")
+    found = [entry.getPath() for entry in files.listStatus(target) if entry.isFile()]
+    paths = [path.toString() for path in found if path.getName().endswith(".csv") and path.getName()[0] not in "._"]
+    if not paths:
         raise FileNotFoundError(f"no CSV file directly in {folder}")
-    return first["path"]
+    return min(paths)
 
 
 def load_first_csv(spark: SparkSession, folder: str, *, multi_line: bool = False) -> DataFrame:

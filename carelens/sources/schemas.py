@@ -61,6 +61,11 @@ PERSON_RECORDS = _struct(
     ("IndicesOfDeprivationDecile", _I), ("IndicesOfDeprivationQuartile", _I),
 )
 
+DISCHARGE_RECORDS = _struct(
+    ("PathwayID", _S), ("Unique_ServiceRequestID", _S), ("Unique_MonthID", _I), ("DischargeDate", _D),
+    ("EndOfCareReason", _S),
+)
+
 STAFF_SNAPSHOTS = _struct(
     ("Fact_Unique_NHS_Identifier", _S), ("Time_Tm_End_Date", _D), ("Fact_Contracted_WTE", WTE_TYPE),
     ("profession", _S), ("Occ_Occupation_Code", _S), ("Org_Ocs_Code", _S),
@@ -73,6 +78,7 @@ SCHEMAS = {
     "referral_records": REFERRAL_RECORDS,
     "internet_therapy_logs": INTERNET_THERAPY_LOGS,
     "person_records": PERSON_RECORDS,
+    "discharge_records": DISCHARGE_RECORDS,
     "staff_snapshots": STAFF_SNAPSHOTS,
 }
 

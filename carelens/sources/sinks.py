@@ -39,7 +39,8 @@ COMPACT_AFTER = 12
 _written: set[str] = set()
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that system's object."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
 
@@ -50,7 +51,7 @@ def _recorded(spark: SparkSession, path: str, kind: str) -> list[int]:
     A folder counts once Spark has put its success mark there, which it does
     last. Only a missing table gives an empty list; any other failure raises.
     """
-    files, marks = _file_system(spark, f"{path}/{kind}-*/_SUCCESS")
+    files, marks = file_system(spark, f"{path}/{kind}-*/_SUCCESS")
     return sorted(int(m.getPath().getParent().getName().split("-")[1]) for m in files.globStatus(marks) or [])
 
 
@@ -93,7 +94,7 @@ def upsert_by_key(updates: DataFrame, path: str, keys: list[str], combine=None)
         _write(read_keyed_table(spark, path, keys), f"{path}/base-{number}")
         replaced = [f"{path}/step-{n}" for n in [*steps, number]] + [f"{path}/base-{n}" for n in bases]
         for folder in _written.intersection(replaced):
-            files, target = _file_system(spark, folder)
+            files, target = file_system(spark, folder)
             files.delete(target, True)
             _written.remove(folder)
 
@@ -110,5 +111,5 @@ def record_months(spark: SparkSession, months: list[int], path: str) -> None:
 
 def read_applied_months(spark: SparkSession, path: str) -> set[int]:
     """The months noted so far; a few hundred at most. Only a missing folder means none."""
-    files, target = _file_system(spark, path)
+    files, target = file_system(spark, path)
     return {row.month for row in spark.read.schema("month int").parquet(path).collect()} if files.exists(target) else set()

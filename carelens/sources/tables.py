@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Extracts:
-    """The six extracts of one data folder, read on first use."""
+    """The extracts of one data folder, read on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark

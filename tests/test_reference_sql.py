@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from carelens.plans import therapy, workforce, quality, outcomes, activity
+from carelens.plans import therapy, workforce, quality, outcomes, activity, journeys
 from carelens.plans.reference_sql import available, reference_sql
 from tests.compare import assert_same_rows, run_reference
 
 JOBS = {}
-for module in (therapy, workforce, quality, outcomes, activity):
+for module in (therapy, workforce, quality, outcomes, activity, journeys):
     for name in dir(module):
         obj = getattr(module, name)
         if callable(obj) and getattr(obj, "__module__", None) == module.__name__ and not name.startswith("_"):
