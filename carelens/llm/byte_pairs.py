@@ -49,8 +49,8 @@ class BytePairEncoder:
             self._automaton.add_word(token.decode("latin-1"), (rank, len(token)))
         self._automaton.make_automaton()
         self._compatible = Memo(self._merge_keeps)
-        self._pieces = Memo(lambda piece: array("I", self.encode_piece(piece.encode())).tobytes(), limit=300_000)
-        self._spaced = Memo(lambda word: self._encode_split(" " + word), limit=800_000)
+        self._pieces = Memo(lambda piece: array("I", self.encode_piece(piece.encode())).tobytes(), limit=200_000)
+        self._spaced = Memo(lambda word: self._encode_split(" " + word), limit=400_000)
 
     def encode(self, text: str) -> bytes:
         """Packed ids of the text; empty for an empty text."""
@@ -60,7 +60,7 @@ class BytePairEncoder:
         return self._encode_split(first) + b"".join(map(self._spaced.__getitem__, rest))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, memoryview(ids).cast("I")))
+        return join_tokens(ids, self.token_bytes)
 
     def _encode_split(self, text: str) -> bytes:
         return b"".join(map(self._pieces.__getitem__, self._split(text)))
@@ -106,11 +106,27 @@ class BytePairEncoder:
         return parts == [left, right]
 
 
+def join_tokens(ids: bytes, token_bytes: dict[int, bytes]) -> bytes:
+    """The bytes that packed ids stand for."""
+    return b"".join(map(token_bytes.__getitem__, memoryview(ids).cast("I")))
+
+
+def read_ranks(rank_file: str) -> dict[bytes, int]:
+    """Token bytes and ranks of a file with a base64 token and its rank per line."""
+    with open(rank_file, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 @lru_cache(maxsize=2)
 def load_encoder(rank_file: str) -> BytePairEncoder:
-    """The encoder of a rank file (base64 token and rank per line), once per worker process."""
-    with open(rank_file, "rb") as lines:
-        return BytePairEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    """The encoder of a rank file, once per worker process."""
+    return BytePairEncoder(read_ranks(rank_file))
+
+
+@lru_cache(maxsize=2)
+def load_token_bytes(rank_file: str) -> dict[int, bytes]:
+    """What decoding needs of a rank file, once per worker process."""
+    return {rank: token for token, rank in read_ranks(rank_file).items()}
 
 
 def encode_text(text: Column, rank_file: str) -> Column:
@@ -134,8 +150,8 @@ def decode_ids(ids: Column, rank_file: str) -> Column:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = load_encoder(rank_file)
+        token_bytes = load_token_bytes(rank_file)
         for packed in batches:
-            yield packed.map(lambda p: encoder.decode(p or b""))
+            yield packed.map(lambda p: join_tokens(p or b"", token_bytes))
 
     return decode(ids)

@@ -25,7 +25,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Hands Python workers fewer documents at a time than Spark's default of 10,000: texts can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    short_batches(spark)
     return spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
 
 

@@ -17,11 +17,6 @@ from carelens.sources.sinks import write_and_reload
 from carelens.sources.tables import table_path
 
 
-def _short_batches(spark: SparkSession) -> None:
-    """Hands Python workers fewer documents at a time than Spark's default of 10,000: texts can be long."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
-
-
 def _with_text(docs: DataFrame, text) -> DataFrame:
     """The documents with a new text and its length, their columns unchanged."""
     changed = docs.withColumn("text", text)
@@ -32,21 +27,21 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps documents that the quality classifier scores as good text."""
-    _short_batches(spark)
+    jobs.short_batches(spark)
     model = jobs.learn_quality(spark, docs, data_dir)
     return docs.where(quality_model.quality_score(F.col("text"), model) >= jobs.GOOD_FROM)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes failed lines out and drops documents that the line rules reject."""
-    _short_batches(spark)
+    jobs.short_batches(spark)
     judged = docs.withColumn("_kept_text", line_rules.kept_text(F.col("text"))).where("_kept_text is not null")
     return _with_text(judged, F.col("_kept_text")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the least id of each group of near copies; one row, if that is repeated."""
-    _short_batches(spark)
+    jobs.short_batches(spark)
     key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
     keyed = docs.withColumn("_key", key)
     groups = simhash.near_copies(keyed, id_column="_key", shingle=3, distance=3)
@@ -56,13 +51,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Masks credentials inside the texts; every document stays."""
-    _short_batches(spark)
+    jobs.short_batches(spark)
     return _with_text(docs, secret_scan.masked_text(F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Packs the documents' tokens into sequences of 2048."""
-    _short_batches(spark)
+    jobs.short_batches(spark)
     return jobs.pack_documents(docs)
 
 
