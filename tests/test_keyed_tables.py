@@ -47,7 +47,7 @@ def test_a_failed_read_is_not_an_empty_table(spark, scratch, monkeypatch):
         raise OSError("store out of reach")
 
     with monkeypatch.context() as patch:
-        patch.setattr(sinks, "_file_system", broken)
+        patch.setattr(sinks, "file_system", broken)
         with pytest.raises(OSError):
             sinks.upsert_by_key(_frame(spark, [(2, "new")]), path, ["k"])
     assert _rows(spark, path) == [(1, "old")]
