@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelens.operators import workforce as W
 from carelens.sources.sinks import write_and_reload
@@ -18,6 +19,15 @@ def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.flow_analytics(W.yearly_transitions(_snapshots(spark, data_dir)))
 
 
+def _march_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transitions of March rows, enough for year-end reports: a row is only linked to the same month of other years."""
+    return W.yearly_transitions(_snapshots(spark, data_dir).where(F.month(W.DATE) == 3))
+
+
+def _march_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return W.flow_analytics(_march_transitions(spark, data_dir))
+
+
 def yearly_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct snapshot row with the profession, occupation and organisation a year either side."""
     return W.yearly_transitions(_snapshots(spark, data_dir))
@@ -36,7 +46,7 @@ def joiner_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workforce_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Financial-year-end WTE and flow totals by profession."""
-    return W.workforce_time_series(_flows(spark, data_dir))
+    return W.workforce_time_series(_march_flows(spark, data_dir))
 
 
 def double_counted_joiners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,27 +56,27 @@ def double_counted_joiners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profession_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-end WTE and headcount from each earlier profession to each current one."""
-    return W.profession_transition_matrix(W.yearly_transitions(_snapshots(spark, data_dir)))
+    return W.profession_transition_matrix(_march_transitions(spark, data_dir))
 
 
 def leaver_rate_by_profession(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of year-end WTE leaving within a year, per profession."""
-    return W.leaver_rates(W.workforce_time_series(_flows(spark, data_dir)))
+    return W.leaver_rates(W.workforce_time_series(_march_flows(spark, data_dir)))
 
 
 def joiner_retention_by_profession(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-end joiners per profession and the share of their WTE that leaves within a year."""
-    return W.joiner_retention(_flows(spark, data_dir))
+    return W.joiner_retention(_march_flows(spark, data_dir))
 
 
 def workforce_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-end WTE, leaver WTE and headcount by profession and age band."""
-    return W.workforce_age_profile(_flows(spark, data_dir))
+    return W.workforce_age_profile(_march_flows(spark, data_dir))
 
 
 def organisation_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-end moves between organisations, by origin and destination."""
-    return W.organisation_moves(W.yearly_transitions(_snapshots(spark, data_dir)))
+    return W.organisation_moves(_march_transitions(spark, data_dir))
 
 
 def employment_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +96,9 @@ def staff_fte_by_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joiner_sources_by_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-end joiner WTE per organisation by source."""
-    return W.joiner_sources_by_organisation(_flows(spark, data_dir))
+    return W.joiner_sources_by_organisation(_march_flows(spark, data_dir))
 
 
 def turnover_by_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-end WTE leaving the workforce or the organisation, and its share."""
-    return W.turnover_by_organisation(_flows(spark, data_dir))
+    return W.turnover_by_organisation(_march_flows(spark, data_dir))
