@@ -1,8 +1,9 @@
 """I-Match fingerprints: hashes of the terms that a text shares with neither all nor none of the others.
 
-The lexicon holds the terms whose share of documents lies in a band: terms that
-nearly every text has say nothing, and the rarest are noise. A text's terms in
-the lexicon are made distinct and sorted; then each of a number of random parts
+The lexicon holds the terms whose share of distinct texts lies in a band: terms that
+nearly every text has say nothing, and the rarest are noise. Copies count once, so
+a text's terms stay telling however often it is repeated. A text's terms in the
+lexicon, or all of them if none is there, are made distinct and sorted; then each of a number of random parts
 of the lexicon gives one hash of those that it holds. Parts come in several
 densities, so that texts of any length have some parts that hold a few of their
 terms. One changed term alters only the parts that hold it.
@@ -17,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Least and most share of documents that hold a term of the lexicon.
+#: Least and most share of distinct texts that hold a term of the lexicon.
 BAND = (1 / 5000, 1 / 20)
 #: Slots that the lexicon's terms are hashed to: its size in bytes, whatever the corpus.
 SLOTS = 1 << 20
@@ -39,12 +40,14 @@ def _slot(term: Column) -> Column:
 
 
 def build_lexicon(documents: DataFrame, text_column: str = "text", band: tuple[float, float] = BAND) -> bytes:
-    """A byte for each slot, 1 if a term within the band falls there; counted over all documents.
+    """A byte for each slot, 1 if a term within the band falls there; counted over all distinct texts.
 
     What reaches the driver is at most ``SLOTS`` small integers.
     """
-    total = documents.count()
-    counts = documents.select(F.explode(terms(F.col(text_column))).alias("term")).groupBy("term").count()
+    text = F.coalesce(text_column, F.lit(""))
+    total = documents.select(F.xxhash64(text)).distinct().count()
+    distinct = documents.groupBy(F.xxhash64(text)).agg(F.first(text).alias("text"))
+    counts = distinct.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
     within = counts.where(F.col("count").between(band[0] * total, max(1, band[1] * total)))
     flags = bytearray(SLOTS)
     for row in within.select(_slot(F.col("term")).alias("slot")).distinct().toLocalIterator():
@@ -58,7 +61,9 @@ def fingerprint(text: Column, lexicon: bytes) -> Column:
     A null text counts as empty. A part that holds none of the text's terms has size 0.
     """
     flags = F.lit(lexicon)
-    known = F.filter(terms(text), lambda term: F.substr(flags, _slot(term) + 1, F.lit(1)) == F.lit(b"\x01"))
+
+    def known(held: Column) -> Column:
+        return F.filter(held, lambda term: F.substr(flags, _slot(term) + 1, F.lit(1)) == F.lit(b"\x01"))
 
     def part(held: Column) -> Column:
         return F.array(F.struct(F.size(held).alias("size"), F.xxhash64(held).alias("hash")))
@@ -71,7 +76,8 @@ def fingerprint(text: Column, lexicon: bytes) -> Column:
         quarter = F.filter(held, lambda term: F.shiftrightunsigned(term, shift).bitwiseAND(F.lit(3)) == 0)
         return once(quarter, lambda q: F.concat(part(q), series(q, shift + 2, depth - 1)) if depth > 1 else part(q))
 
-    return once(known, lambda k: F.concat(part(k), *(series(k, 20 + 4 * i, DEPTH) for i in range(SERIES))))
+    telling = once(terms(text), lambda held: once(known(held), lambda k: F.when(F.size(k) > 0, k).otherwise(held)))
+    return once(telling, lambda k: F.concat(part(k), *(series(k, 20 + 4 * i, DEPTH) for i in range(SERIES))))
 
 
 def as_text(prints: Column) -> Column:

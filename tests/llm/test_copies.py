@@ -71,6 +71,22 @@ def test_fingerprints_stand_edits_and_tell_texts_apart(spark):
     assert near.same == 1 and near.edited > 0.2 > 0.1 > near.other
 
 
+def test_terms_of_a_much_copied_text_stay_telling(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(90)) for i in range(60)]
+    table = spark.createDataFrame([(t,) for t in texts + texts[:1] * 40], "text string")
+    lexicon = imatch.build_lexicon(table)
+    edited = " ".join(texts[0].split()[:60] + texts[1].split()[:30])
+    prints = [imatch.fingerprint(F.lit(t), lexicon) for t in (texts[0], edited, texts[2])]
+    near, other = spark.range(1).select(imatch.likeness(*prints[:2]), imatch.likeness(*prints[::2])).first()
+    assert near > 0.2 > 0.1 > other
+
+
+def test_texts_without_a_lexicon_term_are_told_apart(spark, no_documents):
+    lexicon = imatch.build_lexicon(no_documents)
+    one, other = (imatch.fingerprint(F.lit(t), lexicon) for t in ("red green", "blue yellow"))
+    assert spark.range(1).select(imatch.likeness(one, other)).first()[0] == 0
+
+
 def test_fingerprints_of_odd_rows(odd_documents, odd_rows, no_documents):
     lexicon = imatch.build_lexicon(odd_documents)
     prints = odd_documents.select("doc_id", imatch.as_text(imatch.fingerprint(F.col("text"), lexicon)).alias("p"))
