@@ -24,7 +24,8 @@ BAND = (1 / 5000, 1 / 20)
 SLOTS = 1 << 20
 #: Beside the whole lexicon, so many series of parts: the first of a series holds a
 #: random quarter of the lexicon, and each further one a quarter of the part before it.
-SERIES, DEPTH = 8, 5
+#: The last holds few terms even of the longest text that a string can hold.
+SERIES, DEPTH = 8, 14
 #: Only parts that hold at most so many of a text's terms count for the likeness.
 TELLING = 4
 
@@ -56,9 +57,10 @@ def build_lexicon(documents: DataFrame, text_column: str = "text", band: tuple[f
 
 
 def fingerprint(text: Column, lexicon: bytes) -> Column:
-    """An array of (size, hash), one for each part of the lexicon; equal texts have equal ones.
+    """Arrays of (size, hash) of parts: the whole lexicon, then each series; equal texts have equal ones.
 
-    A null text counts as empty. A part that holds none of the text's terms has size 0.
+    A null text counts as empty. A series ends with the first part that holds none
+    of the text's terms, as those after it hold none either.
     """
     flags = F.lit(lexicon)
 
@@ -72,17 +74,25 @@ def fingerprint(text: Column, lexicon: bytes) -> Column:
         """``use`` of an array that is computed once, however often ``use`` names it."""
         return F.transform(F.array(held), use)[0]
 
-    def series(held: Column, shift: int, depth: int) -> Column:
-        quarter = F.filter(held, lambda term: F.shiftrightunsigned(term, shift).bitwiseAND(F.lit(3)) == 0)
-        return once(quarter, lambda q: F.concat(part(q), series(q, shift + 2, depth - 1)) if depth > 1 else part(q))
+    def series(held: Column, number: int) -> Column:
+        shifts = F.array(*(F.lit((8 * number + 2 * i) % 64) for i in range(DEPTH)))
+        none = F.array().cast("array<struct<size:int,hash:bigint>>")
+
+        def add(state: Column, shift: Column) -> Column:
+            bits = lambda term: F.call_function("shiftrightunsigned", term, shift).bitwiseAND(F.lit(3))
+            quarter = F.filter(state["held"], lambda term: bits(term) == 0)
+            thinner = once(quarter, lambda q: F.struct(q.alias("held"), F.concat(state["parts"], part(q)).alias("parts")))
+            return F.when(F.size(state["held"]) > 0, thinner).otherwise(state)
+
+        return F.aggregate(shifts, F.struct(held.alias("held"), none.alias("parts")), add, lambda state: state["parts"])
 
     telling = once(terms(text), lambda held: once(known(held), lambda k: F.when(F.size(k) > 0, k).otherwise(held)))
-    return once(telling, lambda k: F.concat(part(k), *(series(k, 20 + 4 * i, DEPTH) for i in range(SERIES))))
+    return once(telling, lambda k: F.array(part(k), *(series(k, i) for i in range(SERIES))))
 
 
 def as_text(prints: Column) -> Column:
     """A fingerprint as hexadecimal digits, six for each part."""
-    return F.array_join(F.transform(prints, lambda p: F.right(F.lpad(F.hex(p["hash"]), 16, "0"), F.lit(6))), "")
+    return F.array_join(F.transform(F.flatten(prints), lambda p: F.right(F.lpad(F.hex(p["hash"]), 16, "0"), F.lit(6))), "")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -90,7 +100,11 @@ def likeness(one: Column, other: Column) -> Column:
 
     If there are none, 1 for equal fingerprints and 0 for others.
     """
-    sizes = F.zip_with(one, other, lambda a, b: F.struct(F.greatest(a["size"], b["size"]).alias("most"), (a["hash"] == b["hash"]).alias("same")))
+
+    def compared(a: Column, b: Column) -> Column:
+        return F.struct(F.greatest(a["size"], b["size"]).alias("most"), (a["hash"] == b["hash"]).alias("same"))
+
+    sizes = F.flatten(F.zip_with(one, other, lambda a, b: F.zip_with(a, b, compared)))
     telling = F.filter(sizes, lambda s: s["most"].between(1, TELLING))
     same = F.size(F.filter(telling, lambda s: s["same"]))
     return F.when(F.size(telling) > 0, same / F.size(telling)).otherwise((one == other).cast("double"))

@@ -81,6 +81,14 @@ def test_terms_of_a_much_copied_text_stay_telling(spark):
     assert near > 0.2 > 0.1 > other
 
 
+def test_very_long_texts_stand_edits(spark):
+    words = [f"w{i}" for i in range(60_000)]
+    table = spark.createDataFrame([(" ".join(words[:45_000]), " ".join(words[:30_000] + words[45_000:]))], "text string, edited string")
+    lexicon = imatch.build_lexicon(table, band=(0, 1))
+    prints = table.select(*(imatch.fingerprint(F.col(c), lexicon).alias(c) for c in table.columns))
+    assert prints.select(imatch.likeness(F.col("text"), F.col("edited"))).first()[0] > 0.2
+
+
 def test_texts_without_a_lexicon_term_are_told_apart(spark, no_documents):
     lexicon = imatch.build_lexicon(no_documents)
     one, other = (imatch.fingerprint(F.lit(t), lexicon) for t in ("red green", "blue yellow"))
