@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -43,6 +44,12 @@ def _unpacked(content: bytes) -> bytes:
     return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
 
 
+def _http_parts(block: bytes) -> tuple[bytes, bytes]:
+    """Header and payload of an HTTP block, set apart by its first empty line; lines end with CRLF or LF."""
+    header, *payload = re.split(rb"\r?\n\r?\n", block, maxsplit=1)
+    return header, payload[0] if payload else b""
+
+
 def arc_records(path: str, content: bytes) -> Iterator[tuple]:
     """The records of one unpacked ARC file, as ``RECORD_TYPE``; the version block is left out.
 
@@ -64,9 +71,7 @@ def arc_records(path: str, content: bytes) -> Iterator[tuple]:
             fields = [name.lower() for name in block.decode("utf-8", "replace").splitlines()[1].split(" ")]
         else:
             line = dict(zip(fields, values))
-            header, mark, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
-            if block.startswith(b"HTTP/") and not mark:
-                header, payload = block, b""
+            header, payload = _http_parts(block) if block.startswith(b"HTTP/") else (b"", block)
             yield (
                 f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{at}')}",
                 line["url"],
@@ -114,7 +119,7 @@ def warc_records(content: bytes) -> Iterator[tuple]:
         named = {name.lower(): value for name, value in (line.split(": ", 1) for line in lines)}
         block = content[end + 4 : end + 4 + int(named["content-length"])]
         is_http = named["content-type"].startswith("application/http")
-        header, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
+        header, payload = _http_parts(block) if is_http else (b"", block)
         yield (
             named["warc-record-id"].strip("<>"),
             named["warc-type"],

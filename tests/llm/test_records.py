@@ -83,6 +83,13 @@ def test_archives_keep_every_payload(spark, tmp_path):
     assert (first.warc_date, bytes(first.payload)) == ("2001-02-03T04:05:06Z", bodies[0])
 
 
+def test_headers_may_end_their_lines_with_lf_alone():
+    # Made up for the test.
+    page = b"HTTP/1.0 200 OK\nServer: a\n\n<p>one</p>\r\n\r\n<p>two</p>"
+    [record] = archives.arc_records("a.arc", arc_file(1, [("http://example.org/", page)]))
+    assert record[5:7] == ("HTTP/1.0 200 OK\nServer: a", b"<p>one</p>\r\n\r\n<p>two</p>")
+
+
 def test_a_cut_archive_is_an_error():
     whole = arc_file(1, [("http://example.org/", b"HTTP/1.1 200 OK\r\n\r\nbody")])
     with pytest.raises(ValueError, match="broken record"):
