@@ -3,7 +3,8 @@
 Records come as lists of messages, as prompt and response, or as instruction,
 input and output, also mixed in one table. The paths of the fields that a record
 fills are hashed to a fingerprint; it selects the mapping, declared in
-``LAYOUTS``, that gives the record's turns. Turns are then formatted as
+``LAYOUTS``, that gives the record's turns. A record that fills the fields of
+several layouts has the first of them. Turns are then formatted as
 
     <|im_start|>ROLE
     TEXT<|im_end|>
@@ -18,6 +19,7 @@ Everything is made of Spark's own functions.
 from __future__ import annotations
 
 import re
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ START, END, BREAK = "<|im_start|>", "<|im_end|>", "<|im_break|>"
 #: Strings that chat templates give a meaning; their first characters occur nowhere else in them.
 CONTROL_STRINGS = (START, END, BREAK, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]")
 
-#: Turns by layout. Each layout has the field paths that its records fill, and its turns as SQL.
+#: Turns by layout, richer layouts first. Each layout has the field paths that its records fill, and its turns as SQL.
 LAYOUTS = {
     "messages": (
         ("messages[].content", "messages[].role"),
@@ -47,14 +49,14 @@ LAYOUTS = {
         ("completion", "prompt"),
         "array(struct('user' as role, prompt as text), struct('assistant' as role, completion as text))",
     ),
-    "instruction": (
-        ("instruction", "output"),
-        "array(struct('user' as role, instruction as text), struct('assistant' as role, output as text))",
-    ),
     "instruction with input": (
         ("input", "instruction", "output"),
         r"array(struct('user' as role, concat(instruction, '\n\n', input) as text), struct('assistant' as role, output as text))",
     ),
+    "instruction": (
+        ("instruction", "output"),
+        "array(struct('user' as role, instruction as text), struct('assistant' as role, output as text))",
+    ),
 }
 _KNOWN_PATHS = sorted({path for paths, _ in LAYOUTS.values() for path in paths})
 
@@ -72,6 +74,21 @@ def field_paths(records: DataFrame) -> list[str]:
     return walk(records.schema, "")
 
 
+def _column(path: str) -> str:
+    return re.split(r"[\[.]", path)[0]
+
+
+def _fingerprints(present: list[str]) -> dict[str, list[Column]]:
+    """The fingerprints that select each layout: one for every set of columns that a record can fill."""
+    columns, found = sorted(set(map(_column, present))), {}
+    for chosen in (c for n in range(1, len(columns) + 1) for c in combinations(columns, n)):
+        filled = [path for path in present if _column(path) in chosen]
+        name = next((name for name, (paths, _) in LAYOUTS.items() if set(paths) <= set(filled)), None)
+        if name:
+            found.setdefault(name, []).append(F.xxhash64(F.lit("\n".join(filled))))
+    return found
+
+
 def canonical_turns(records: DataFrame) -> DataFrame:
     """Adds ``layout`` and ``turns``, an array of (role, text), to records of any mix of known layouts.
 
@@ -80,13 +97,12 @@ def canonical_turns(records: DataFrame) -> DataFrame:
     become empty. Columns named ``layout`` or ``turns`` are replaced.
     """
     present = [path for path in _KNOWN_PATHS if path in field_paths(records)]
-    filled = F.array_compact(F.array(*(F.when(F.col(re.split(r"[\[.]", p)[0]).isNotNull(), p) for p in present)))
+    filled = F.array_compact(F.array(*(F.when(F.col(_column(p)).isNotNull(), p) for p in present)))
     fingerprint = F.xxhash64(F.array_join(filled, "\n")) if present else F.lit(None)
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS_TYPE)
-    for name, (paths, mapping) in LAYOUTS.items():
-        if set(paths) <= set(present):
-            fits = fingerprint == F.xxhash64(F.lit("\n".join(sorted(paths))))
-            layout, turns = F.when(fits, name).otherwise(layout), F.when(fits, F.expr(mapping)).otherwise(turns)
+    for name, fingerprints in _fingerprints(present).items():
+        fits, mapping = fingerprint.isin(*fingerprints), F.expr(LAYOUTS[name][1])
+        layout, turns = F.when(fits, name).otherwise(layout), F.when(fits, mapping).otherwise(turns)
     plain = F.transform(
         turns.cast(TURNS_TYPE),
         lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")),

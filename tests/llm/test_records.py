@@ -53,6 +53,15 @@ def test_layouts_are_told_by_their_fields(spark):
     assert found == [both, both, [("user", "a\n\nc"), ("assistant", "b")], both, [("user", "a"), ("assistant", "")], None]
 
 
+def test_the_richest_layout_of_a_record_is_taken(spark):
+    # Made up for the test.
+    schema = "prompt string, response string, messages array<struct<role:string,content:string>>"
+    rows = [("a", None, [("user", "a"), ("assistant", "b")]), ("a", "c", [("user", "a")]), ("a", "c", None), ("a", None, None)]
+    found = chat.canonical_turns(spark.createDataFrame(rows, schema)).select("layout", F.size("turns")).collect()
+    assert [tuple(row) for row in found[:3]] == [("messages", 2), ("messages", 1), ("prompt and response", 2)]
+    assert found[3].layout is None
+
+
 def arc_file(version: int, pages: list[tuple[str, bytes]]) -> bytes:
     """An ARC file, made up for the test."""
     more = {1: b"", 2: b"200 - - 0 a.arc "}[version]
