@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 #: Least and most share of distinct texts that hold a term of the lexicon.
 BAND = (1 / 5000, 1 / 20)
-#: Slots that the lexicon's terms are hashed to: its size in bytes, whatever the corpus.
-SLOTS = 1 << 20
 #: Beside the whole lexicon, so many series of parts: the first of a series holds a
 #: random quarter of the lexicon, and each further one a quarter of the part before it.
 #: The last holds few terms even of the longest text that a string can hold.
@@ -36,24 +34,34 @@ def terms(text: Column) -> Column:
     return F.array_sort(F.transform(F.array_remove(F.array_distinct(words), ""), lambda word: F.xxhash64(word)))
 
 
-def _slot(term: Column) -> Column:
-    return F.pmod(term, F.lit(SLOTS)).cast("int")
+def _table(members: list[int], size: int) -> bytes:
+    """Cells of eight bytes, with each member in one of the two that its hash names; free ones repeat a member."""
+    cells: list[int | None] = [None] * size
+    for term in members:
+        cell = term % size
+        for _ in range(500):
+            cells[cell], term = term, cells[cell]
+            if term is None:
+                break
+            cell = term % size + (term >> 32) % size - cell  # the other of its two
+        else:
+            return _table(members, 2 * size + 1)
+    return b"".join((members[0] if term is None else term).to_bytes(8, "big", signed=True) for term in cells)
 
 
 def build_lexicon(documents: DataFrame, text_column: str = "text", band: tuple[float, float] = BAND) -> bytes:
-    """A byte for each slot, 1 if a term within the band falls there; counted over all distinct texts.
+    """A table of the hashes of exactly the terms within the band, counted over all distinct texts.
 
-    What reaches the driver is at most ``SLOTS`` small integers.
+    They reach the driver. However many texts there are, there are at most as many
+    such terms as a text has on average, divided by the band's lower end.
     """
     text = F.coalesce(text_column, F.lit(""))
     total = documents.select(F.xxhash64(text)).distinct().count()
     distinct = documents.groupBy(F.xxhash64(text)).agg(F.first(text).alias("text"))
     counts = distinct.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
     within = counts.where(F.col("count").between(band[0] * total, max(1, band[1] * total)))
-    flags = bytearray(SLOTS)
-    for row in within.select(_slot(F.col("term")).alias("slot")).distinct().toLocalIterator():
-        flags[row.slot] = 1
-    return bytes(flags)
+    members = [row.term for row in within.select("term").collect()]
+    return _table(members, 5 * len(members) // 2 + 1) if members else b""
 
 
 def fingerprint(text: Column, lexicon: bytes) -> Column:
@@ -62,10 +70,14 @@ def fingerprint(text: Column, lexicon: bytes) -> Column:
     A null text counts as empty. A series ends with the first part that holds none
     of the text's terms, as those after it hold none either.
     """
-    flags = F.lit(lexicon)
+    size = max(1, len(lexicon) // 8)
 
     def known(held: Column) -> Column:
-        return F.filter(held, lambda term: F.substr(flags, _slot(term) + 1, F.lit(1)) == F.lit(b"\x01"))
+        def is_in(table: Column, term: Column) -> Column:
+            cells = (F.pmod(place, F.lit(size)).cast("int") * 8 + 1 for place in (term, F.shiftright(term, 32)))
+            return F.unhex(F.lpad(F.hex(term), 16, "0")).isin(*(F.substr(table, cell, F.lit(8)) for cell in cells))
+
+        return once(F.lit(lexicon), lambda table: F.filter(held, lambda term: is_in(table, term)))
 
     def part(held: Column) -> Column:
         return F.array(F.struct(F.size(held).alias("size"), F.xxhash64(held).alias("hash")))

@@ -89,6 +89,14 @@ def test_very_long_texts_stand_edits(spark):
     assert prints.select(imatch.likeness(F.col("text"), F.col("edited"))).first()[0] > 0.2
 
 
+def test_only_terms_of_the_lexicon_are_taken(spark):
+    members, others = (" ".join(f"{kind}{i}" for i in range(20_000)) for kind in "mo")
+    lexicon = imatch.build_lexicon(spark.createDataFrame([(members,)], "text string"), band=(0, 1))
+    table = spark.createDataFrame([(members,), (others + " m5",)], "text string")
+    sizes = table.select(imatch.fingerprint(F.col("text"), lexicon)[0][0]["size"]).collect()
+    assert [row[0] for row in sizes] == [20_000, 1]
+
+
 def test_texts_without_a_lexicon_term_are_told_apart(spark, no_documents):
     lexicon = imatch.build_lexicon(no_documents)
     one, other = (imatch.fingerprint(F.lit(t), lexicon) for t in ("red green", "blue yellow"))
