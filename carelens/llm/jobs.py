@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import byte_pairs, chat, imatch, line_rules, packing, quality_model, secret_scan, simhash, token_counts
+from carelens.llm import byte_pairs, chat, imatch, line_rules, packing, quality_model, secret_scan, simhash, token_counts, whitening
 from carelens.session import fresh_path
 from carelens.sources.sinks import write_and_reload
 from carelens.sources.tables import table_path
@@ -147,6 +147,31 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_vectors(rows: DataFrame, components: int = 16) -> DataFrame:
+    """The whitened components of usable whole-number vectors (vec_id, x), a row for each component.
+
+    ``deviation`` is a vector's squared distance from the mean, times the squared
+    number of fitted vectors, exact; a value beyond the range of a long is an error.
+    """
+    model = whitening.fit_whitening(rows, "x", components)
+    if model is None or not len(model.values):
+        schema = "component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return rows.sparkSession.createDataFrame([], f"vec_id {rows.schema['vec_id'].dataType.simpleString()}, {schema}")
+    n, shares = F.lit(model.n).cast("long"), F.lit((model.values / model.total).tolist())
+    apart = F.zip_with("x", F.lit(model.sums.tolist()), lambda x, s: (n * x - s) * (n * x - s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, square: total + square)
+    each = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whitened(F.col("x"), model)).alias("at", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("at")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each text in bytes and tokens, and whether it is over 2048 tokens."""
     count = token_counts.token_count(F.col("text"), tokenizer_file("word_bpe_49k.json"))
