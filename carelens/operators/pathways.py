@@ -88,56 +88,59 @@ def pathway_intensities(intensities: DataFrame, min_contacts: int = 2) -> DataFr
 
 AS_OF_COLUMNS = ["as_of_month", "Person_ID", "PathwayID", "therapy_intensity", "contacts",
                  "low_intensity_contacts", "high_intensity_contacts", "first_contact"]
+COUNTS = ["contacts", "low_intensity_contacts", "high_intensity_contacts"]
+DATES = ["assessment_date", "first_contact", "low_intensity_first_date", "high_intensity_first_date"]
 
 
-def pathway_intensity_by_month(intensities: DataFrame, last_month: int, min_contacts: int = 2) -> DataFrame:
-    """Each pathway's class at the end of every reporting month up to ``last_month``.
+def pathway_steps(intensities: DataFrame) -> DataFrame:
+    """What each reporting month adds to a pathway: newly counted contacts, and the earliest dates on its rows.
 
-    The class at month M uses only contact rows of months up to M. Instead of
-    reclassifying once per month, each contact contributes to a count from
-    the first month in which it qualifies, and each milestone date from the
-    month of its row. Per pathway and month these become increments; running
-    sums and minima over the pathway's months give the state after each
-    month with new rows, and that state is repeated for the months until the
-    pathway's next change. The running window holds one row per month of a
-    pathway, so its size is bounded by the reporting span.
+    A contact counts from the first month in which it qualifies. So the counts
+    up to any month are sums of these rows, and the milestone dates are minima.
     """
     app, intensity, date, month = F.col("AppType"), F.col("intensity"), F.col("CareContDate"), F.col("Unique_MonthID")
     treat = is_treatment(app)
     cid = F.col("Unique_CareContactID")
-    first_counted = (intensities.where(cid.isNotNull())
-                     .groupBy(*PATHWAY_KEYS, "Unique_CareContactID")
-                     .agg(F.min(F.when(treat, month)).alias("m_contact"),
-                          F.min(F.when(treat & (intensity == LOW), month)).alias("m_low"),
-                          F.min(F.when(treat & (intensity == HIGH), month)).alias("m_high")))
-    count_steps = (first_counted
-                   .select(*PATHWAY_KEYS, F.explode(F.array(
-                       F.struct(F.col("m_contact").alias("m"), F.lit(1).alias("dc"), F.lit(0).alias("dl"), F.lit(0).alias("dh")),
-                       F.struct(F.col("m_low").alias("m"), F.lit(0).alias("dc"), F.lit(1).alias("dl"), F.lit(0).alias("dh")),
-                       F.struct(F.col("m_high").alias("m"), F.lit(0).alias("dc"), F.lit(0).alias("dl"), F.lit(1).alias("dh")),
-                   )).alias("s"))
-                   .where(F.col("s.m").isNotNull())
-                   .select(*PATHWAY_KEYS, F.col("s.m").alias("Unique_MonthID"), "s.dc", "s.dl", "s.dh"))
-    none_d = F.lit(None).cast("date")
-    date_steps = intensities.select(
-        *PATHWAY_KEYS, "Unique_MonthID", F.lit(0).alias("dc"), F.lit(0).alias("dl"), F.lit(0).alias("dh"),
-        date.alias("first"), F.when(intensity == LOW, date).alias("low_d"), F.when(intensity == HIGH, date).alias("high_d"))
-    steps = (count_steps.select(*PATHWAY_KEYS, "Unique_MonthID", "dc", "dl", "dh",
-                                none_d.alias("first"), none_d.alias("low_d"), none_d.alias("high_d"))
-             .unionByName(date_steps)
-             .groupBy(*PATHWAY_KEYS, "Unique_MonthID")
-             .agg(F.sum("dc").alias("dc"), F.sum("dl").alias("dl"), F.sum("dh").alias("dh"),
-                  F.min("first").alias("first"), F.min("low_d").alias("low_d"), F.min("high_d").alias("high_d")))
+    counted = (intensities.where(cid.isNotNull())
+               .groupBy(*PATHWAY_KEYS, "Unique_CareContactID")
+               .agg(F.min(F.when(treat, month)).alias("contacts"),
+                    F.min(F.when(treat & (intensity == LOW), month)).alias("low_intensity_contacts"),
+                    F.min(F.when(treat & (intensity == HIGH), month)).alias("high_intensity_contacts"))
+               .select(*PATHWAY_KEYS, F.explode(F.array(*[
+                   F.struct(F.col(c).alias("month"), *[F.lit(int(c == d)).alias(d) for d in COUNTS]) for c in COUNTS
+               ])).alias("new"))
+               .where(F.col("new.month").isNotNull())
+               .select(*PATHWAY_KEYS, F.col("new.month").alias("Unique_MonthID"), *[f"new.{c}" for c in COUNTS]))
+    dated = intensities.select(
+        *PATHWAY_KEYS, "Unique_MonthID", F.when(app.isin(*ASSESSMENT_TYPES), date).alias("assessment_date"),
+        date.alias("first_contact"), F.when(intensity == LOW, date).alias("low_intensity_first_date"),
+        F.when(intensity == HIGH, date).alias("high_intensity_first_date"))
+    return (counted.unionByName(dated, allowMissingColumns=True)
+            .groupBy(*PATHWAY_KEYS, "Unique_MonthID")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in COUNTS],
+                 *[F.min(d).alias(d) for d in DATES]))
+
+
+def pathways_from_steps(steps: DataFrame, min_contacts: int = 2) -> DataFrame:
+    """:func:`pathway_intensities` of the months whose steps are given."""
+    summary = steps.groupBy(*PATHWAY_KEYS).agg(*[F.sum(c).alias(c) for c in COUNTS], *[F.min(d).alias(d) for d in DATES])
+    return classify_pathways(summary, min_contacts).select(*PATHWAY_INTENSITY_COLUMNS)
+
+
+def pathway_intensity_by_month(intensities: DataFrame, last_month: int, min_contacts: int = 2) -> DataFrame:
+    """Each pathway's class at the end of every reporting month up to ``last_month``.
+
+    The class at month M uses only contact rows of months up to M. Instead of
+    reclassifying once per month, the steps of a pathway's months are summed
+    up in order; each state is repeated for the months until the pathway's
+    next change. The running window holds one row per month of a pathway, so
+    its size is bounded by the reporting span.
+    """
     by_month = Window.partitionBy(*PATHWAY_KEYS).orderBy("Unique_MonthID")
     so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
-    state = steps.select(
+    state = pathway_steps(intensities).select(
         *PATHWAY_KEYS, "Unique_MonthID",
-        F.sum("dc").over(so_far).cast("long").alias("contacts"),
-        F.sum("dl").over(so_far).cast("long").alias("low_intensity_contacts"),
-        F.sum("dh").over(so_far).cast("long").alias("high_intensity_contacts"),
-        F.min("first").over(so_far).alias("first_contact"),
-        F.min("low_d").over(so_far).alias("low_intensity_first_date"),
-        F.min("high_d").over(so_far).alias("high_intensity_first_date"),
+        *[F.sum(c).over(so_far).alias(c) for c in COUNTS], *[F.min(d).over(so_far).alias(d) for d in DATES],
         (F.lead("Unique_MonthID").over(by_month) - F.lit(1)).alias("__until"))
     months = F.sequence(F.col("Unique_MonthID"), F.coalesce(F.col("__until"), F.lit(last_month)))
     return (state.withColumn("therapy_intensity", therapy_intensity_class(min_contacts))

@@ -8,7 +8,9 @@ multiplies by 12 instead, giving real yearly rates (144 times larger).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.codes import HIGH, LOW
@@ -102,3 +104,63 @@ def org_level_predictors(contacts: DataFrame, intensities: DataFrame, pathways:
             .join(proportion_stepped_up(pathways, referrals), PROVIDER, "left")
             .join(intensity_sessions_per_year(intensities, true_yearly_rate), PROVIDER, "left")
             .select(*ORG_PREDICTOR_COLUMNS))
+
+
+MONTH = "Unique_MonthID"
+#: Distinct counts of a provider's appointments, and of its contacts by intensity.
+APPOINTMENT_COUNTS = ["months", "appointments", "patients", "sessions"]
+CONTACT_COUNTS = ["intensity_months", "high_contacts", "low_contacts"]
+
+
+def _steps(counted: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Per provider and month, how many distinct keys of each kind are there for the first time."""
+
+    def new_by_month(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+        seen = rows.where(F.col(keys[-1]).isNotNull())
+        first = seen.groupBy(PROVIDER, *[F.col(k).alias(f"__{k}") for k in keys]).agg(F.min(MONTH).alias(MONTH))
+        return first.groupBy(PROVIDER, MONTH).agg(F.count(F.lit(1)).alias(name))
+
+    parts = [new_by_month(name, rows, keys) for name, (rows, keys) in counted.items()]
+    return (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(PROVIDER, MONTH)
+            .agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in counted]))
+
+
+def appointment_steps(contacts: DataFrame) -> DataFrame:
+    """What each reporting month adds to a provider's distinct months, appointments, patients and sessions.
+
+    Everything counts in the first month it is seen, so the distinct count up to
+    any month is a sum of these rows, and a new month never recounts the old ones.
+    Sessions are (patient, appointment) pairs, a null patient being one more.
+    """
+    cid = "Unique_CareContactID"
+    keys = dict(zip(APPOINTMENT_COUNTS, ([MONTH], [cid], ["Person_ID"], ["Person_ID", cid])))
+    return _steps({name: (contacts, of) for name, of in keys.items()})
+
+
+def contact_steps(intensities: DataFrame) -> DataFrame:
+    """What each reporting month adds to a provider's distinct months with contacts, high and low ones."""
+    cid, intensity = ["Unique_CareContactID"], F.col("intensity")
+    return _steps({"intensity_months": (intensities, [MONTH]), "high_contacts": (intensities.where(intensity == HIGH), cid),
+                   "low_contacts": (intensities.where(intensity == LOW), cid)})
+
+
+def metrics_from_steps(appointments: DataFrame, contacts: DataFrame, pathways: DataFrame, referrals: DataFrame) -> DataFrame:
+    """:func:`org_level_predictors` of the months whose appointment and contact steps are given."""
+    named = F.col(PROVIDER).isNotNull()
+    counts, more = (steps.groupBy(PROVIDER).agg(*[F.sum(name).alias(name) for name in names])
+                    for steps, names in ((appointments, APPOINTMENT_COUNTS), (contacts, CONTACT_COUNTS)))
+    per_year = {"sessions_per_year": ("appointments", "months"),
+                "high_intensity_sessions_per_year": ("high_contacts", "intensity_months"),
+                "low_intensity_sessions_per_year": ("low_contacts", "intensity_months")}
+    rates = [F.when(named, _per_year(F.col(n), F.col(months), False)).alias(rate) for rate, (n, months) in per_year.items()]
+    average = safe_ratio(F.col("sessions"), F.col("patients")).alias("average_sessions_per_patient")
+    return (counts.join(more, PROVIDER, "left").select(PROVIDER, average, *rates)
+            .join(proportion_stepped_up(pathways, referrals), PROVIDER, "left")
+            .select(*ORG_PREDICTOR_COLUMNS))
+
+
+def provider_counts_to_date(steps: DataFrame) -> DataFrame:
+    """Each provider's distinct months, appointments, patients and sessions up to every month that adds to them."""
+    so_far = Window.partitionBy(PROVIDER).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, 0)
+    totals = steps.select(PROVIDER, MONTH, *[F.sum(name).over(so_far).alias(name) for name in APPOINTMENT_COUNTS])
+    return totals.withColumn("average_sessions_per_patient", safe_ratio(F.col("sessions"), F.col("patients")))

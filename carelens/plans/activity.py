@@ -9,6 +9,7 @@ from carelens.functions.codes import HIGH, LOW
 from carelens.functions.periods import financial_year
 from carelens.operators.contacts import ATTENDED_CODES, DID_NOT_ATTEND_CODE
 from carelens.operators.common import safe_ratio
+from carelens.operators import providers
 from carelens.plans.therapy import TherapyModel
 from carelens.sources.tables import read_table
 
@@ -62,6 +63,11 @@ def attendance_by_provider_month(spark: SparkSession, data_dir: str) -> DataFram
     return report.withColumn("attendance_rate", safe_ratio(F.col("attended"), F.col("appointments")))
 
 
+def provider_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and reporting month: distinct months, appointments, patients and sessions up to then."""
+    return providers.provider_counts_to_date(providers.appointment_steps(read_table(spark, data_dir, "care_contacts")))
+
+
 def approx_patients_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct patients and appointments per provider, from mergeable sketches."""
     contacts = read_table(spark, data_dir, "care_contacts")

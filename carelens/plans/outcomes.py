@@ -12,6 +12,7 @@ from carelens.operators.referrals import pathway_referral_dates
 from carelens.operators.stats import exact_quantiles
 from carelens.operators.waiting import waiting_list
 from carelens.plans.therapy import TherapyModel
+from carelens.session import fresh_path
 
 PATHWAY = "PathwayID"
 # accuracy of the approximate percentiles: rank error at most 1/ACCURACY of the group size
@@ -181,29 +182,34 @@ def referral_to_treatment_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     return _waits(TherapyModel(spark, data_dir))
 
 
-def _provider_waits(model: TherapyModel) -> DataFrame:
-    """Distinct (baseline provider, pathway, days to first contact) triples.
+def provider_waits(pathways: DataFrame, baselines: DataFrame, referrals: DataFrame) -> DataFrame:
+    """One row per (baseline provider, pathway) with the pathway's days from referral to its first contact.
 
     The baseline provider is the provider of a usable referral record in the
     calendar month of the first contact, as in the feature table; only that
-    join is needed, not the whole table.
+    join is needed, not the whole table. A pathway recorded under several
+    patient identifiers has several first contacts: each can name a provider,
+    and the earliest of all gives the pathway's one wait.
     """
-    pi = model.pathway_intensities()
-    baseline = (model.initial_scores().where(F.col("OrgID_Provider").isNotNull())
-                .select(F.col(PATHWAY).alias("__b_pathway"), F.col("RecordStartDate").alias("__b_start"),
-                        "OrgID_Provider"))
-    at_baseline = pi.join(baseline, (pi[PATHWAY] == baseline["__b_pathway"])
-                          & (F.trunc(pi["first_contact"], "month") == baseline["__b_start"]))
+    baseline = (baselines.where(F.col("OrgID_Provider").isNotNull())
+                .select(PATHWAY, F.col("RecordStartDate").alias("__month"), "OrgID_Provider"))
+    providers = (pathways.select(PATHWAY, F.trunc("first_contact", "month").alias("__month"))
+                 .join(baseline, [PATHWAY, "__month"]).select("OrgID_Provider", PATHWAY).distinct())
     wait = F.datediff("first_contact", "referral_date")
-    return (at_baseline.join(pathway_referral_dates(model.referrals), PATHWAY)
-            .select("OrgID_Provider", PATHWAY, wait.alias("wait"))
-            .where(F.col("wait").isNotNull())
-            .distinct())
+    waits = (pathways.groupBy(PATHWAY).agg(F.min("first_contact").alias("first_contact"))
+             .join(pathway_referral_dates(referrals), PATHWAY)
+             .select(PATHWAY, wait.alias("wait")).where(F.col("wait").isNotNull()))
+    return providers.join(waits, PATHWAY).select("OrgID_Provider", PATHWAY, "wait")
+
+
+def _provider_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = TherapyModel(spark, data_dir, materialize_to=fresh_path(spark, "provider_waits_work"), shared=("pi",))
+    return provider_waits(model.pathway_intensities(), model.initial_scores(), model.referrals)
 
 
 def provider_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider, the exact median, 90th percentile and mean referral-to-first-contact wait."""
-    pairs = _provider_waits(TherapyModel(spark, data_dir))
+    pairs = _provider_waits(spark, data_dir)
     summary = exact_quantiles(pairs, "OrgID_Provider", "wait", {"median_wait": 0.5, "p90_wait": 0.9},
                               count="pathways", mean="mean_wait")
     return summary.select(
@@ -213,7 +219,7 @@ def provider_wait_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider, approximate median and 90th percentile wait from mergeable quantile sketches."""
-    pairs = _provider_waits(TherapyModel(spark, data_dir))
+    pairs = _provider_waits(spark, data_dir)
     q = F.percentile_approx("wait", [0.5, 0.9], PERCENTILE_ACCURACY)
     return (pairs.groupBy("OrgID_Provider")
             .agg(F.count(F.lit(1)).alias("pathways"), q.alias("__q"))

@@ -1,21 +1,21 @@
 """Monthly refresh of the pathway feature table.
 
-The extracts arrive as monthly submissions. After each month the stored
-state equals the feature table built from everything received so far. It is
-kept as three keyed tables, joined when read:
-
-- pathway features (classes, baseline and last scores), keyed by pathway;
-- demographics, keyed by patient;
-- provider metrics, keyed by provider;
-
-and the contact intensities, a folder per month: a month's intensities depend
-on that month's rows only, so they are built once and never again.
-
-A month changes only the pathways with new appointment, log or referral rows,
-the patients with new records, and the providers with new rows or linked to a
-changed pathway. Those are recomputed and upserted; everything else is left
-as it is. Months applied are recorded, so a restart resumes with the next
-month, and recomputing a month again gives the same rows.
+The extracts arrive as monthly submissions. What a month adds is stored once, in
+a folder of its own, and never touched again:
+
+- the intensities of its appointments and internet-therapy days;
+- its steps: newly counted contacts and earliest dates per pathway, newly counted
+  appointments and patients per provider;
+- its baseline records, last scores, provider links and patient records.
+
+All of these combine by sums, minima, maxima or the latest month, so the feature
+table as of any applied month is put together from the folders up to it. A
+pathway or provider that a month changes takes its new state from then on; the
+others keep theirs. A backlog of months is applied in one pass over its rows,
+with the same folders as one month at a time.
+
+Applied months are recorded once their folders are complete. After a stop, the
+next run writes the unrecorded months again and goes on.
 """
 
 from __future__ import annotations
@@ -32,81 +32,100 @@ from carelens.operators import providers as PR
 from carelens.operators import referrals as R
 from carelens.operators.persons import person_level_predictors
 from carelens.session import stable_path
-from carelens.sources.sinks import read_applied_months, read_keyed_table, record_months, upsert_by_key
+from carelens.sources.schemas import SCHEMAS, score_columns
+from carelens.sources.sinks import read_applied_months, record_months
 from carelens.sources.tables import Extracts
 
 MONTH, PATHWAY, PERSON, PROVIDER = "Unique_MonthID", "PathwayID", "Person_ID", "OrgID_Provider"
+CONTACT = "Unique_CareContactID"
 
 
-def _ids(frames: list[DataFrame], column: str) -> DataFrame:
-    return reduce(DataFrame.unionByName, [f.select(column) for f in frames]).where(F.col(column).isNotNull()).distinct()
-
-
-def add_contact_intensities(inputs: dict[str, DataFrame], months: list[int], path: str) -> DataFrame:
-    """Write the contact intensities of ``months``, a folder each, and return those of all months so far.
-
-    Other months' folders stay as they are. A stop while writing is harmless:
-    the months aren't recorded as applied yet, so the next run writes them again.
-    """
-    contacts, logs = (inputs[k].where(F.col(MONTH).isin(months)) for k in ("contacts", "logs"))
-    rows = C.care_contact_intensities(contacts, inputs["activities"], logs)
+def _add_months(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a folder per month, replacing those months only, and return the whole table."""
     (rows.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH).parquet(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def refresh_month(spark: SparkSession, inputs: dict[str, DataFrame], intensities: DataFrame, months: list[int],
-                  state_path: str) -> None:
-    """Bring the stored tables up to date with the submissions of ``months``."""
-    frames = {**inputs, "intensities": intensities}
-    upto = {k: v.where(F.col(MONTH) <= max(months)) for k, v in frames.items() if k != "activities"}
-    new = {k: v.where(F.col(MONTH).isin(months)) for k, v in upto.items()}
-
-    people = upto["persons"].join(_ids([new["persons"]], PERSON), PERSON, "left_semi")
-    upsert_by_key(person_level_predictors(people), f"{state_path}/persons", [PERSON])
-
-    touched = _ids([new["contacts"], new["logs"], new["referrals"]], PATHWAY)
-    contacts, referrals = (upto[k].join(touched, PATHWAY, "left_semi") for k in ("intensities", "referrals"))
-    features = FT.pathway_scores(P.pathway_intensities(contacts), R.initial_scores(referrals), R.last_scores(referrals))
-    upsert_by_key(features, f"{state_path}/pathways", [PATHWAY])
-
-    providers = _ids([new["contacts"], new["logs"], referrals], PROVIDER)
-    of_providers = {k: upto[k].join(providers, PROVIDER, "left_semi") for k in ("contacts", "intensities", "referrals")}
-    classes = read_keyed_table(spark, f"{state_path}/pathways", [PATHWAY]).select(PATHWAY, "therapy_intensity")
-    metrics = PR.org_level_predictors(of_providers["contacts"], of_providers["intensities"], classes,
-                                      of_providers["referrals"])
-    upsert_by_key(metrics, f"{state_path}/providers", [PROVIDER])
-
-
-def read_feature_table(spark: SparkSession, state_path: str) -> DataFrame:
-    """The stored feature table: pathway features joined to current demographics and provider metrics."""
-    pathways, persons, providers = (read_keyed_table(spark, f"{state_path}/{name}", [key]) for name, key in (
-        ("pathways", PATHWAY), ("persons", PERSON), ("providers", PROVIDER)))
-    return FT.attach_provider_metrics(FT.attach_demographics(pathways, persons), providers)
+def month_tables(referrals: DataFrame, persons: DataFrame, contacts: DataFrame, intensities: DataFrame) -> dict[str, DataFrame]:
+    """What months add, by table name. The last two inputs also hold the earlier rows that decide what is new."""
+    latest = F.max(F.struct(*score_columns("Last"))).alias("last")
+    oldest, greatest = "Age_RP_StartDate", ["Gender", "GenderIdentity", "GenderIdentitySameAtBirth",
+                                            "IndicesOfDeprivationDecile", "IndicesOfDeprivationQuartile"]
+    return {
+        "pathway_steps": P.pathway_steps(intensities),
+        "contact_steps": PR.contact_steps(intensities),
+        "appointment_steps": PR.appointment_steps(contacts),
+        "baselines": R.initial_scores(referrals),
+        "last_scores": (R.usable_referrals(referrals).groupBy(PATHWAY, MONTH).agg(latest)
+                        .select(PATHWAY, MONTH, "last.*", F.lit(True).alias("UsePathway_Flag"))),
+        "provider_links": referrals.select(PATHWAY, PROVIDER, MONTH).distinct(),
+        "persons": (persons.groupBy(PERSON, MONTH)
+                    .agg(F.min(oldest).alias(oldest), *[F.max(c).alias(c) for c in greatest])),
+    }
+
+
+def apply_months(inputs: dict[str, DataFrame], months: list[int], state_path: str, first: bool) -> None:
+    """Store what ``months`` add, given that all earlier months are stored; ``first`` if there are none."""
+    in_months = F.col(MONTH).isin(months)
+    new = {name: rows.where(in_months) for name, rows in inputs.items() if name != "activities"}
+
+    def with_history(rows: DataFrame, *keys: str) -> DataFrame:
+        """The months' rows and the earlier ones that share a key with them, which tell what is not new."""
+        added = rows.where(in_months)
+        earlier = [] if first else [rows.where(F.col(MONTH) < min(months))
+                                    .join(added.select(key).distinct(), key, "left_semi").select(*rows.columns)
+                                    for key in keys]
+        return reduce(DataFrame.union, earlier, added)
+
+    intensities = _add_months(C.care_contact_intensities(new["contacts"], inputs["activities"], new["logs"]),
+                              f"{state_path}/contact_intensities")
+    tables = month_tables(new["referrals"], new["persons"], with_history(inputs["contacts"], CONTACT, PERSON),
+                          with_history(intensities, CONTACT))
+    for name, rows in tables.items():
+        _add_months(rows.where(in_months), f"{state_path}/{name}")
+
+
+def read_feature_table(spark: SparkSession, state_path: str, as_of: int | None = None) -> DataFrame:
+    """The feature table as of the last applied month, or of an earlier one."""
+    applied = [m for m in read_applied_months(spark, f"{state_path}/applied_months") if as_of is None or m <= as_of]
+    if not applied:
+        raise ValueError("no month is applied yet")
+    # a table to which no month added a row has no file to take its columns from
+    empty = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    contacts = empty["care_contacts"]
+    intensities = C.care_contact_intensities(contacts, empty["care_activities"], empty["internet_therapy_logs"])
+    columns = month_tables(empty["referral_records"], empty["person_records"], contacts, intensities)
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.schema(columns[name].schema).parquet(f"{state_path}/{name}").where(F.col(MONTH) <= max(applied))
+
+    pathways = P.pathways_from_steps(stored("pathway_steps"))
+    providers = PR.metrics_from_steps(stored("appointment_steps"), stored("contact_steps"), pathways, stored("provider_links"))
+    return FT.outcomes_and_predictors(pathways, person_level_predictors(stored("persons")), stored("baselines"),
+                                      R.last_scores(stored("last_scores")), providers)
 
 
 def refresh_feature_table(spark: SparkSession, inputs: dict[str, DataFrame], state_path: str,
-                          through_month: int | None = None, months_per_step: int = 1) -> DataFrame:
-    """Apply every unapplied month up to ``through_month`` in order, then return the stored table.
+                          through_month: int | None = None) -> DataFrame:
+    """Apply every unapplied month up to ``through_month``, then return the feature table as of the last one.
 
     ``inputs`` holds the ``contacts``, ``activities``, ``logs``, ``referrals``
-    and ``persons`` frames. Months are applied one at a time by default; a
-    larger ``months_per_step`` catches up a backlog in fewer steps, with the
-    stored table exact at the end of each step.
+    and ``persons`` frames. Months come in order: one that is older than an
+    applied month is an error, as later counts would have to change.
     """
     progress = f"{state_path}/applied_months"
     # the distinct reporting months (a few hundred at most) reach the driver
-    month_frames = [inputs[k].select(MONTH) for k in ("contacts", "logs", "referrals", "persons")]
+    month_frames = [rows.select(MONTH) for name, rows in inputs.items() if name != "activities"]
     months = sorted(r[0] for r in reduce(DataFrame.unionByName, month_frames).distinct().collect()
                     if r[0] is not None and (through_month is None or r[0] <= through_month))
     done = read_applied_months(spark, progress)
     pending = [m for m in months if m not in done]
+    if pending and done and pending[0] < max(done):
+        raise ValueError(f"month {pending[0]} arrived after month {max(done)} was applied")
     if pending:
-        intensities = add_contact_intensities(inputs, pending, f"{state_path}/contact_intensities")
-    for start in range(0, len(pending), months_per_step):
-        step = pending[start:start + months_per_step]
-        refresh_month(spark, inputs, intensities, step, state_path)
-        record_months(spark, step, progress)
+        apply_months(inputs, pending, state_path, first=not done)
+        record_months(spark, pending, progress)
     return read_feature_table(spark, state_path)
 
 
