@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.codes import HIGH, LOW
 from carelens.functions.periods import financial_year
+from carelens.operators.caseload import caseload_by_month
 from carelens.operators.contacts import ATTENDED_CODES, DID_NOT_ATTEND_CODE
 from carelens.operators.common import safe_ratio
 from carelens.operators import providers
@@ -85,3 +86,8 @@ def approx_sessions_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
                   F.approx_count_distinct("Unique_MonthID", APPROX_RSD).alias("__m")))
     return stats.select("OrgID_Provider", (safe_ratio(F.col("__c"), F.col("__m")) / F.lit(12.0))
                         .alias("sessions_per_year"))
+
+
+def peak_caseload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and calendar month: open pathways, intake, discharges and the busiest day."""
+    return caseload_by_month(read_table(spark, data_dir, "referral_records"), read_table(spark, data_dir, "discharge_records"))

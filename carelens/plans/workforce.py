@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.operators import planning
 from carelens.operators import workforce as W
 from carelens.sources.sinks import write_and_reload
 from carelens.sources.tables import read_table
@@ -102,3 +105,20 @@ def joiner_sources_by_organisation(spark: SparkSession, data_dir: str) -> DataFr
 def turnover_by_organisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-end WTE leaving the workforce or the organisation, and its share."""
     return W.turnover_by_organisation(_march_flows(spark, data_dir))
+
+
+def workforce_projection(spark: SparkSession, data_dir: str, years: int = 5) -> DataFrame:
+    """Each profession's WTE ``years`` beyond the latest financial year end, if the last year's flows repeat."""
+    columns = [W.DATE, "profession", planning.EARLIER, W.WTE]
+    # Each year builds on the one before: written, every step starts from a few rows.
+    kept = lambda rows: write_and_reload(rows, fresh_path(spark, "projection_work"))
+    wte, rates, intake = map(kept, planning.profession_flows(kept(_march_flows(spark, data_dir).select(*columns))))
+    ahead = [wte]
+    for _ in range(years):
+        ahead.append(kept(planning.project_year(ahead[-1], rates, intake)))
+    return reduce(DataFrame.unionByName, ahead).select("year_end", "profession", "wte")
+
+
+def workforce_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year end, organisation and profession: joiners, leavers, moves and changed hours that make up the change in WTE."""
+    return planning.workforce_change_bridge(_snapshots(spark, data_dir))
