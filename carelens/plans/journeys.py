@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.codes import HIGH, LOW
+from carelens.operators.alerts import monthly_evidence, shift_alerts
 from carelens.operators.common import safe_ratio
 from carelens.operators.contacts import ASSESSMENT_TYPE, DID_NOT_ATTEND_CODE
 from carelens.operators.discharges import RETURN_DAYS, current_discharges, first_returns
 from carelens.operators.pathways import is_treatment
+from carelens.operators.sequences import SEPARATOR, count_followers, event_lists, frequent_sequences
 from carelens.plans.therapy import TherapyModel
+from carelens.session import fresh_path
+from carelens.sources.sinks import write_and_reload
 from carelens.sources.tables import Extracts
 
-PATHWAY, PROVIDER = "PathwayID", "OrgID_Provider"
+PATHWAY, PROVIDER, MONTH = "PathwayID", "OrgID_Provider", "Unique_MonthID"
 #: Events of one day follow this order.
 EVENTS = ("referral", "assessment", "high", "low", "other", "missed", "discharge")
 
@@ -89,21 +93,52 @@ def return_after_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.avg("days_to_return").alias("mean_days_to_return")))
 
 
+STRATUM = ["severity", "PresentingComplaint", "IndicesOfDeprivationQuartile"]
+
+
+def _recovery_cases(features: DataFrame) -> DataFrame:
+    """Completed treatments at caseness, each with its provider, its stratum and whether it recovered (``well``)."""
+    return (features.where(F.col("Caseness_Flag") & F.col("CompletedTreatment_Flag") & F.col(PROVIDER).isNotNull())
+            .withColumn("severity", F.floor(F.col("PHQ9_FirstScore") / 5))
+            .groupBy(PROVIDER, PATHWAY, *STRATUM).agg(F.max("Recovery_Flag").alias("well")))
+
+
 def case_mix_adjusted_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's recoveries against those expected for cases of like severity, complaint and deprivation.
 
     Cases are counted per provider and stratum first; a stratum's overall
     recovery rate then comes from at most one row per provider.
     """
-    stratum = ["severity", "PresentingComplaint", "IndicesOfDeprivationQuartile"]
-    features = TherapyModel(spark, data_dir).outcomes_and_predictors_with_flags()
-    cases = (features.where(F.col("Caseness_Flag") & F.col("CompletedTreatment_Flag") & F.col(PROVIDER).isNotNull())
-             .withColumn("severity", F.floor(F.col("PHQ9_FirstScore") / 5))
-             .groupBy(PROVIDER, PATHWAY, *stratum).agg(F.max("Recovery_Flag").alias("well")))
-    counts = cases.groupBy(PROVIDER, *stratum).agg(F.count(F.lit(1)).alias("n"), F.count_if("well").alias("r"))
-    alike = Window.partitionBy(*stratum)
+    cases = _recovery_cases(TherapyModel(spark, data_dir).outcomes_and_predictors_with_flags())
+    counts = cases.groupBy(PROVIDER, *STRATUM).agg(F.count(F.lit(1)).alias("n"), F.count_if("well").alias("r"))
+    alike = Window.partitionBy(*STRATUM)
     n, p = F.col("n"), F.col("p")
     return (counts.withColumn("p", F.sum("r").over(alike) / F.sum("n").over(alike)).groupBy(PROVIDER)
             .agg(F.sum(n).alias("cases"), F.sum("r").alias("recovered"), F.sum(n * p).alias("expected"),
                  F.sqrt(F.sum(n * p * (1 - p))).alias("expected_sd"))
             .withColumn("ratio", safe_ratio(F.col("recovered"), F.col("expected"))))
+
+
+def recovery_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and month, recoveries against those expected, with an alert once they have fallen clearly below.
+
+    Cases are counted per provider, month and stratum before a stratum's overall
+    recovery rate is taken from those counts.
+    """
+    model = TherapyModel(spark, data_dir, materialize_to=fresh_path(spark, "recovery_alerts_work"))
+    completed = model.referrals.where("CompletedTreatment_Flag").groupBy(PATHWAY).agg(F.min(MONTH).alias(MONTH))
+    counts = (_recovery_cases(model.outcomes_and_predictors_with_flags()).join(completed, PATHWAY)
+              .groupBy(PROVIDER, MONTH, *STRATUM).agg(F.count(F.lit(1)).alias("n"), F.count_if("well").alias("r")))
+    alike = Window.partitionBy(*STRATUM)
+    return shift_alerts(monthly_evidence(counts.withColumn("p", F.sum("r").over(alike) / F.sum("n").over(alike))))
+
+
+def frequent_care_sequences(spark: SparkSession, data_dir: str, least_share: float = 0.05) -> DataFrame:
+    """The event sequences that at least ``least_share`` of all pathways follow, and how many of those recovered."""
+    lists = write_and_reload(event_lists(pathway_timeline(spark, data_dir)), fresh_path(spark, "event_lists"))
+    found = write_and_reload(frequent_sequences(lists, least_share), fresh_path(spark, "sequences"))
+    well = TherapyModel(spark, data_dir).pathway_outcomes().where("Recovery_Flag")
+    recovered = count_followers(lists.join(well, PATHWAY, "left_semi"), found)
+    return found.join(recovered, "events", "left").select(
+        F.array_join("events", SEPARATOR).alias("sequence"), F.size("events").alias("events"), "pathways",
+        (F.col("pathways") / F.lit(lists.count())).alias("share"), F.coalesce("followers", F.lit(0)).cast("long").alias("recovered"))

@@ -33,20 +33,13 @@ from carelens.operators import referrals as R
 from carelens.operators.persons import person_level_predictors
 from carelens.session import stable_path
 from carelens.sources.schemas import SCHEMAS, score_columns
-from carelens.sources.sinks import read_applied_months, record_months
+from carelens.sources.sinks import pending_months, read_applied_months, record_months, write_months
 from carelens.sources.tables import Extracts
 
 MONTH, PATHWAY, PERSON, PROVIDER = "Unique_MonthID", "PathwayID", "Person_ID", "OrgID_Provider"
 CONTACT = "Unique_CareContactID"
 
 
-def _add_months(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a folder per month, replacing those months only, and return the whole table."""
-    (rows.hint("rebalance", MONTH).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def month_tables(referrals: DataFrame, persons: DataFrame, contacts: DataFrame, intensities: DataFrame) -> dict[str, DataFrame]:
     """What months add, by table name. The last two inputs also hold the earlier rows that decide what is new."""
     latest = F.max(F.struct(*score_columns("Last"))).alias("last")
@@ -78,12 +71,12 @@ def apply_months(inputs: dict[str, DataFrame], months: list[int], state_path: st
                                     for key in keys]
         return reduce(DataFrame.union, earlier, added)
 
-    intensities = _add_months(C.care_contact_intensities(new["contacts"], inputs["activities"], new["logs"]),
-                              f"{state_path}/contact_intensities")
+    intensities = write_months(C.care_contact_intensities(new["contacts"], inputs["activities"], new["logs"]),
+                               f"{state_path}/contact_intensities")
     tables = month_tables(new["referrals"], new["persons"], with_history(inputs["contacts"], CONTACT, PERSON),
                           with_history(intensities, CONTACT))
     for name, rows in tables.items():
-        _add_months(rows.where(in_months), f"{state_path}/{name}")
+        write_months(rows.where(in_months), f"{state_path}/{name}")
 
 
 def read_feature_table(spark: SparkSession, state_path: str, as_of: int | None = None) -> DataFrame:
@@ -115,16 +108,10 @@ def refresh_feature_table(spark: SparkSession, inputs: dict[str, DataFrame], sta
     applied month is an error, as later counts would have to change.
     """
     progress = f"{state_path}/applied_months"
-    # the distinct reporting months (a few hundred at most) reach the driver
-    month_frames = [rows.select(MONTH) for name, rows in inputs.items() if name != "activities"]
-    months = sorted(r[0] for r in reduce(DataFrame.unionByName, month_frames).distinct().collect()
-                    if r[0] is not None and (through_month is None or r[0] <= through_month))
-    done = read_applied_months(spark, progress)
-    pending = [m for m in months if m not in done]
-    if pending and done and pending[0] < max(done):
-        raise ValueError(f"month {pending[0]} arrived after month {max(done)} was applied")
+    months = reduce(DataFrame.unionByName, [rows.select(MONTH) for name, rows in inputs.items() if name != "activities"])
+    pending, first = pending_months(months, progress, through_month)
     if pending:
-        apply_months(inputs, pending, state_path, first=not done)
+        apply_months(inputs, pending, state_path, first)
         record_months(spark, pending, progress)
     return read_feature_table(spark, state_path)
 

@@ -113,3 +113,24 @@ def read_applied_months(spark: SparkSession, path: str) -> set[int]:
     """The months noted so far; a few hundred at most. Only a missing folder means none."""
     files, target = file_system(spark, path)
     return {row.month for row in spark.read.schema("month int").parquet(path).collect()} if files.exists(target) else set()
+
+
+def write_months(rows: DataFrame, path: str, month: str = "Unique_MonthID") -> DataFrame:
+    """Write rows to a folder per month, replacing those months only, and return the whole table."""
+    (rows.hint("rebalance", month).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(month).parquet(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def pending_months(rows: DataFrame, progress: str, through: int | None = None) -> tuple[list[int], bool]:
+    """The months of a one-column table that aren't noted as applied, in order, and whether none is noted yet.
+
+    A month older than an applied one is an error: what was stored since would have to change.
+    """
+    # the distinct reporting months (a few hundred at most) reach the driver
+    months = sorted(r[0] for r in rows.distinct().collect() if r[0] is not None and (through is None or r[0] <= through))
+    done = read_applied_months(rows.sparkSession, progress)
+    pending = [m for m in months if m not in done]
+    if pending and done and pending[0] < max(done):
+        raise ValueError(f"month {pending[0]} arrived after month {max(done)} was applied")
+    return pending, not done
