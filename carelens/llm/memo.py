@@ -1,8 +1,9 @@
 """A bounded memory of results per word, shared by the tokenising operators.
 
 Text repeats its words, so looking a word up is far cheaper than encoding it
-again. The memory is emptied when it is full, which bounds a worker's memory
-whatever the text; common words return at once.
+again. What a full memory held is kept aside until it is full again, and what is
+asked for meanwhile moves back. So words in use stay, the others go, and a
+worker's memory is bounded whatever the text.
 
 Spark's worker processes outlive a stage. Operators that need no such memory call
 ``forget_words`` when they start, so that an earlier stage's words don't take up theirs.
@@ -20,22 +21,31 @@ _memories: list[weakref.ref] = []
 
 
 class Memo(dict):
-    """A dict that computes missing values and forgets everything at ``limit`` entries."""
+    """A dict that computes missing values and keeps about the ``limit`` entries used last."""
 
     def __init__(self, compute: Callable[[Hashable], object], limit: int = 500_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
+        self._aside: dict = {}
         _memories.append(weakref.ref(self))
 
     def __missing__(self, key):
-        value = self.compute(key)
-        if not isinstance(key, (str, bytes)) or len(key) <= LONGEST_KEY:
-            if len(self) >= self.limit:
-                self.clear()
-            self[key] = value
+        value = self._aside.pop(key, None)
+        if value is None:
+            value = self.compute(key)
+            if isinstance(key, (str, bytes)) and len(key) > LONGEST_KEY:
+                return value
+        if len(self) >= self.limit // 2:
+            self._aside = dict(self)
+            super().clear()
+        self[key] = value
         return value
 
+    def clear(self) -> None:
+        super().clear()
+        self._aside = {}
+
 
 def forget_words() -> None:
     """Empty every memory of this process."""

@@ -47,9 +47,13 @@ class WordEncoder:
         special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._special = re.compile("|".join(special) or r"(?!)").search
         self._normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
-        printable = "".join(map(chr, range(33, 127)))
+        printable = "".join(c for c in map(chr, range(33, 256)) if c.isprintable())
         self._only_lowers = self._normalize(printable) == printable.lower()
-        self._pieces = Memo(self._encode_piece, limit=150_000)
+        # The characters that stand for the bytes of Latin-1 text, as the library names them.
+        self._byte_names = {
+            byte: name for c in map(chr, range(256)) for byte, name in zip(c.encode(), self._bytes.pre_tokenize_str(c)[0][0])
+        }
+        self._pieces = Memo(self._encode_piece, limit=500_000)
         self._words = Memo(self._encode_word, limit=800_000)
 
     def encode(self, text: str) -> bytes:
@@ -59,11 +63,14 @@ class WordEncoder:
     def _encode_word(self, word: str) -> bytes:
         if self._special(word) or max(word, default="") > _SETTLED:
             return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        plain = word.lower() if self._only_lowers and word.isascii() and word.isprintable() else self._normalize(word)
+        latin = self._only_lowers and word.isprintable() and max(word, default="") <= "ÿ"
+        plain = word.lower() if latin else self._normalize(word)
         return b"".join(map(self._pieces.__getitem__, self._split(plain)))
 
     def _encode_piece(self, piece: str) -> bytes:
-        if not (piece.isascii() and piece.isprintable()):
+        if max(piece) <= "ÿ":
+            piece = piece.encode().decode("latin-1").translate(self._byte_names)
+        else:
             piece = self._bytes.pre_tokenize_str(piece)[0][0]
         return array("I", [token.id for token in self.tokenizer.model.tokenize(piece)]).tobytes()
 
