@@ -89,9 +89,12 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pieces_per_task: int
 
     All other columns pass through; those named ``sequence_id`` or ``offset`` are
     replaced. Keep payloads out and join them later: only the lengths matter here.
-    The pieces are counted first, so give rows that are cheap to read twice.
+    The pieces are counted first, so give rows that are cheap to read twice. Pieces
+    are dealt to tasks and ordered there by their own values, so a task that runs
+    again, or the same pieces in another order, get the same places.
     """
     pieces = pieces.drop("sequence_id", "offset")
+    others = [c for c in pieces.columns if c != "length"]
     tasks = -(-pieces.count() // pieces_per_task) or 1
     schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
@@ -101,4 +104,4 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pieces_per_task: int
             placed = [packer.place(size) for size in batch["length"]]
             yield batch.assign(sequence_id=[first + s for s, _ in placed], offset=[o for _, o in placed])
 
-    return pieces.repartition(tasks).sortWithinPartitions(F.desc("length")).mapInPandas(place, schema)
+    return pieces.repartition(tasks, *pieces.columns).sortWithinPartitions(F.desc("length"), *others).mapInPandas(place, schema)

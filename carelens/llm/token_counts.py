@@ -44,21 +44,22 @@ def count_by_chunks(tokenizer: Tokenizer, text: str, chunk: int = CHUNK, overlap
     count, begin, end = 0, 0, min(chunk, len(text))
     starts = _starts(tokenizer, text, begin, end)
     while end < len(text):
-        width = overlap
+        space = max(text.rfind(c, begin + 1, end) for c in " \t\r\n")
+        width = max(overlap, 2 * (end - space)) if space > 0 else end - begin
         while True:
             width = min(width, end - begin)
-            following = min(end - width + chunk, len(text))
+            if space < 0:  # nowhere to part: the chunk doubles, so the work stays in proportion to the text
+                end = min(2 * end - begin, len(text))
+                starts = _starts(tokenizer, text, begin, end)
+                break
+            following = min(max(end, end - width + chunk), len(text))
             fresh = _starts(tokenizer, text, end - width, following)
             at = _stable_boundary(text, starts, fresh, end - width, end)
             if at is not None:
                 count += bisect_left(starts, at)
                 begin, end, starts = at, following, fresh[bisect_left(fresh, at) :]
                 break
-            if width == end - begin:  # no white space in the chunk: it grows
-                end = min(end + chunk, len(text))
-                starts = _starts(tokenizer, text, begin, end)
-                break
-            width *= 2
+            space, width = (space, 2 * width) if width < end - begin else (-1, width)
     return count + len(starts)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from array import array
 from itertools import groupby
+from types import SimpleNamespace
 
 import pytest
 import tiktoken
@@ -86,3 +87,41 @@ def test_packing_wastes_little_space(spark):
     pieces = spark.createDataFrame([(size,) for size in sizes], "length long")
     packed = packing.pack(pieces, pieces_per_task=3000)
     assert packed.select("sequence_id").distinct().count() <= 1.02 * sum(sizes) / 2048 + 2
+
+
+def test_places_do_not_depend_on_the_order_of_pieces(spark):
+    draw = random.Random(5)
+    rows = [(doc, draw.choice((100, 700, 1500))) for doc in range(3000)]
+    first, second = (
+        sorted(map(tuple, packing.pack(spark.createDataFrame(order, "doc_id long, length long").repartition(parts), pieces_per_task=1000).collect()))
+        for order, parts in ((rows, 3), (rows[::-1], 5))
+    )
+    assert first == second
+
+
+def test_work_on_texts_without_white_space_follows_their_length():
+    class Letters:
+        """Stands in for a tokenizer: a token per character, counting what it is given."""
+
+        given = 0
+
+        def encode(self, text, add_special_tokens):
+            self.given += len(text)
+            return SimpleNamespace(offsets=[(at, at + 1) for at, c in enumerate(text) if c != " "])
+
+    for text in ("x" * 400_000, "x" * 100_000 + " " + "y" * 300_000, "x " * 50_000 + "y" * 300_000):
+        letters = Letters()
+        assert token_counts.count_by_chunks(letters, text, 5000, 200) == len(text) - text.count(" ")
+        assert letters.given < 4 * len(text)
+
+
+def test_neighbours_are_those_that_merging_keeps(tokenizers_dir):
+    encoder = byte_pairs.load_encoder(f"{tokenizers_dir}/byte_bpe_multi_50k.tiktoken")
+    draw = random.Random(6)
+    for left, right in [(draw.choice((i, draw.randrange(50_000))), i) for i in range(0, 50_000, 25)]:
+        parts = [bytes([b]) for b in encoder.token_bytes[left] + encoder.token_bytes[right]]
+        while pairs := [(encoder.ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in encoder.ranks]:
+            _, at = min(pairs)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        expected = parts == [encoder.token_bytes[left], encoder.token_bytes[right]]
+        assert encoder._stay_apart((left, right)) == expected
