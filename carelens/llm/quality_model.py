@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from carelens.llm.memo import forget_words
 
-#: The most documents that the model is fitted on, of each sort; scoring covers all.
-MOST_POSITIVES, MOST_UNLABELLED = 4000, 8000
+#: Inputs of the model: pairs of 16 kinds of characters, and three more.
+N_FEATURES = 259
 
 _KINDS = (b"\n", b"\t\r\v\f", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789",
           b".!?", b",;:", b"'\"()-", b"#*$%&", b"|<>")
@@ -64,63 +64,95 @@ class QualityModel:
         return _sigmoid((features - self.centre) / self.scale @ self.weights + self.bias)
 
 
+def unbiased_risk(weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[float, float, np.ndarray]:
+    """The logistic risk on positives, that on negatives, and the gradient of what is to be minimised.
+
+    The negatives' risk is the unlabelled texts' as negatives, less the share of it
+    that positives explain. Where it falls below zero, only that part is stepped
+    back from. ``weights`` ends with the bias.
+    """
+    score_p, score_u = positives @ weights[:-1] + weights[-1], unlabelled @ weights[:-1] + weights[-1]
+    positive_risk = prior * np.logaddexp(0, -score_p).mean()
+    negative_risk = np.logaddexp(0, score_u).mean() - prior * np.logaddexp(0, score_p).mean()
+    pull_p, pull_u = -prior * _sigmoid(score_p) / len(positives), _sigmoid(score_u) / len(unlabelled)
+    if negative_risk >= 0:
+        pull_p = pull_p - prior * _sigmoid(-score_p) / len(positives)
+    else:
+        pull_p, pull_u = -pull_p, -pull_u
+    return positive_risk, negative_risk, np.append(pull_p @ positives + pull_u @ unlabelled, pull_p.sum() + pull_u.sum())
+
+
 def fit_positive_unlabelled(
     positives: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 400, rate: float = 0.02, decay: float = 1e-3
-) -> QualityModel:
-    """Minimises the non-negative unbiased risk of the logistic loss by Adam; ``prior`` is the share of positives."""
-    centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-2
-    p, u = (positives - centre) / scale, (unlabelled - centre) / scale
-    weights = np.zeros(p.shape[1] + 1)
+) -> np.ndarray:
+    """Weights and bias of least non-negative unbiased risk, by Adam; ``prior`` is the share of positives."""
+    weights = np.zeros(positives.shape[1] + 1)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        score_p, score_u = p @ weights[:-1] + weights[-1], u @ weights[:-1] + weights[-1]
-        negative_risk = np.logaddexp(0, score_u).mean() - prior * np.logaddexp(0, score_p).mean()
-        as_negative_p, as_negative_u = -prior * _sigmoid(score_p) / len(p), _sigmoid(score_u) / len(u)
-        if negative_risk >= 0:
-            pull_p, pull_u = as_negative_p - prior * _sigmoid(-score_p) / len(p), as_negative_u
-        else:
-            pull_p, pull_u = -as_negative_p, -as_negative_u
-        gradient = np.append(pull_p @ p + pull_u @ u + decay * weights[:-1], pull_p.sum() + pull_u.sum())
+        *_, gradient = unbiased_risk(weights, positives, unlabelled, prior)
+        gradient[:-1] += decay * weights[:-1]
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
         weights = weights - rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return QualityModel(centre, scale, weights[:-1], float(weights[-1]))
+    return weights
 
 
-def _features(documents: DataFrame) -> np.ndarray:
-    """The features of a bounded number of documents, on the driver."""
+def feature_moments(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of every feature over all documents; zeros for an empty table."""
 
-    @F.pandas_udf("binary")
-    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         forget_words()
-        for texts in batches:
-            yield texts.map(lambda t: text_features(t or "").tobytes())
-
-    rows = documents.select(packed("text").alias("features")).collect()
-    return np.frombuffer(b"".join(row.features for row in rows), dtype=np.float32).reshape(-1, 259).astype(np.float64)
-
-
-def train(documents: DataFrame, labels: DataFrame) -> QualityModel:
+        total = np.zeros((3, N_FEATURES))
+        for batch in batches:
+            for text in batch["text"]:
+                features = text_features(text or "").astype(np.float64)
+                total += (np.ones(N_FEATURES), features, features**2)
+        yield pd.DataFrame({"at": np.arange(N_FEATURES), "n": total[0], "sum": total[1], "squares": total[2]})
+
+    parts = documents.select("text").mapInPandas(summed, "at int, n double, sum double, squares double")
+    rows = sorted(parts.groupBy("at").agg(F.sum("n"), F.sum("sum"), F.sum("squares")).collect())  # a row per feature
+    if not rows or not rows[0][1]:
+        return np.zeros(N_FEATURES), np.zeros(N_FEATURES)
+    _, n, total, squares = np.array(rows).T
+    return total / n, np.sqrt(np.maximum(squares / n - (total / n) ** 2, 0))
+
+
+def train(documents: DataFrame, labels: DataFrame, most_labelled: int = 12_000) -> QualityModel:
     """Fits a model to ``documents`` (doc_id, text) and ``labels`` (doc_id, quality 0 or 1).
 
-    The rows labelled 1 are the trusted positives, and their share of the labels
-    estimates the class prior; rows labelled 0 serve for nothing else. The sample
-    is the documents whose ids have the least hashes, so it is the same each time.
-    Without positives or documents, every text's score is the prior, or 0.5
+    The weights are fitted on at most ``most_labelled`` documents that have a label
+    row, those whose ids have the least hashes, so it is the same ones each time.
+    Those labelled 1 are the trusted positives. All of them, their labels ignored,
+    are the unlabelled text; a 0 serves for nothing but the class prior, which is
+    the share of 1 among all labels. Features are centred and scaled by their mean
+    and deviation over all documents. An id that repeats counts once, with its
+    first text in order. Without positives, every text's score is the prior, or 0.5
     without labels.
     """
     share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
-    order = F.xxhash64("doc_id")
-    good = labels.where("quality = 1").select("doc_id").distinct().orderBy(order, "doc_id").limit(MOST_POSITIVES)
-    some = documents.select("doc_id").orderBy(order, "doc_id").limit(MOST_UNLABELLED).distinct()
-    texts = documents.select("doc_id", "text")
-    # Ids may repeat in the documents, so the bound is set again on the rows.
-    positives = _features(texts.join(good, "doc_id", "left_semi").limit(2 * MOST_POSITIVES))
-    unlabelled = _features(texts.join(some, "doc_id", "left_semi").limit(2 * MOST_UNLABELLED))
-    if not len(positives) or not len(unlabelled):
+    good = F.coalesce(F.max(F.col("quality") == 1), F.lit(False)).alias("good")
+    by_id = labels.where("doc_id is not null").groupBy("doc_id").agg(good)
+    chosen = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
+
+    @F.pandas_udf("binary")
+    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        forget_words()
+        for batch in batches:
+            yield batch.map(lambda t: text_features(t).tobytes())
+
+    once = texts.groupBy("doc_id", "good").agg(F.min("text").alias("text"))
+    rows = once.select("good", packed("text").alias("features")).collect()  # most_labelled at most
+    is_good = np.array([row.good for row in rows], dtype=bool)
+    if not is_good.any():
         share = min(max(0.5 if share is None else share, 1e-6), 1 - 1e-6)
-        return QualityModel(np.zeros(259), np.ones(259), np.zeros(259), float(np.log(share / (1 - share))))
-    return fit_positive_unlabelled(positives, unlabelled, share)
+        return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES), float(np.log(share / (1 - share))))
+    features = np.frombuffer(b"".join(row.features for row in rows), dtype=np.float32).reshape(-1, N_FEATURES)
+    centre, deviation = feature_moments(documents)
+    scale = deviation + 1e-2
+    unlabelled = (features.astype(np.float64) - centre) / scale
+    *weights, bias = fit_positive_unlabelled(unlabelled[is_good], unlabelled, share)
+    return QualityModel(centre, scale, np.array(weights), float(bias))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from carelens.llm import line_rules, quality_model, secret_scan
@@ -93,3 +96,33 @@ def test_quality_model_without_labels(odd_documents, odd_rows):
     model = quality_model.train(odd_documents, labels)
     scores = odd_documents.select(quality_model.quality_score(F.col("text"), model).alias("s")).collect()
     assert [row.s for row in scores] == [0.5] * len(odd_rows)
+
+
+def test_risk_and_gradient_equal_a_plain_computation():
+    draw = np.random.default_rng(8)
+    positives, unlabelled = draw.normal(1, 1, (20, 3)), draw.normal(0, 1, (50, 3))
+    signs = set()
+    for prior, bias in ((0.3, 0.2), (0.9, -3.0)):
+        weights = np.append(draw.normal(size=3), bias)
+
+        def risks(w):
+            loss = lambda rows, label: sum(math.log1p(math.exp(-label * (row @ w[:-1] + w[-1]))) for row in rows) / len(rows)
+            return prior * loss(positives, 1), loss(unlabelled, -1) - prior * loss(positives, -1)
+
+        def target(w):
+            positive, negative = risks(w)
+            return positive + negative if negative >= 0 else -negative
+
+        *found, gradient = quality_model.unbiased_risk(weights, positives, unlabelled, prior)
+        assert found == pytest.approx(risks(weights))
+        signs.add(found[1] >= 0)
+        steps = np.eye(4) * 1e-6
+        assert gradient == pytest.approx([(target(weights + s) - target(weights - s)) / 2e-6 for s in steps], abs=1e-6)
+    assert signs == {True, False}
+
+
+def test_moments_cover_all_documents(odd_documents, odd_rows):
+    features = np.array([quality_model.text_features(row[1] or "") for row in odd_rows], dtype=float)
+    mean, deviation = quality_model.feature_moments(odd_documents)
+    np.testing.assert_allclose(mean, features.mean(axis=0), atol=1e-9)
+    np.testing.assert_allclose(deviation, features.std(axis=0), atol=1e-6)
