@@ -44,11 +44,18 @@ class WordEncoder:
             raise ValueError(f"{path} doesn't drop white space, so its tokens can reach over word ends")
         self._split = regex.compile(steps[0]["pattern"]["Regex"]).findall
         self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self._special = re.compile("|".join(special) or r"(?!)").search
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)").search
         self._normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         printable = "".join(c for c in map(chr, range(33, 256)) if c.isprintable())
         self._only_lowers = self._normalize(printable) == printable.lower()
+        letters = "".join(filter(str.isalpha, printable))
+        # Whether a plain word is one piece: then neither special tokens nor the split pattern need a look.
+        self._letters_stay_whole = (
+            self._only_lowers
+            and self._split(letters.lower()) == [letters.lower()]
+            and not any(token.strip(".,").isalpha() or not token.strip(".,") for token in special)
+        )
         # The characters that stand for the bytes of Latin-1 text, as the library names them.
         self._byte_names = {
             byte: name for c in map(chr, range(256)) for byte, name in zip(c.encode(), self._bytes.pre_tokenize_str(c)[0][0])
@@ -61,6 +68,11 @@ class WordEncoder:
         return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
     def _encode_word(self, word: str) -> bytes:
+        if self._letters_stay_whole and word and max(word) <= "ÿ":
+            if word.isalpha():
+                return self._pieces[word.lower()]
+            if word[-1] in ".," and word[:-1].isalpha():
+                return self._pieces[word[:-1].lower()] + self._pieces[word[-1]]
         if self._special(word) or max(word, default="") > _SETTLED:
             return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         latin = self._only_lowers and word.isprintable() and max(word, default="") <= "ÿ"
@@ -68,10 +80,10 @@ class WordEncoder:
         return b"".join(map(self._pieces.__getitem__, self._split(plain)))
 
     def _encode_piece(self, piece: str) -> bytes:
-        if max(piece) <= "ÿ":
-            piece = piece.encode().decode("latin-1").translate(self._byte_names)
-        else:
-            piece = self._bytes.pre_tokenize_str(piece)[0][0]
+        if not (piece.isascii() and piece.isprintable()):
+            latin = max(piece) <= "ÿ"
+            named = piece.encode().decode("latin-1").translate(self._byte_names) if latin else None
+            piece = named or self._bytes.pre_tokenize_str(piece)[0][0]
         return array("I", [token.id for token in self.tokenizer.model.tokenize(piece)]).tobytes()
 
 
