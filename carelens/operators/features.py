@@ -26,13 +26,30 @@ FEATURE_COLUMNS = [
 PROVIDER_METRIC_COLUMNS = FEATURE_COLUMNS[-5:]
 
 
-def pathway_scores(pathways: DataFrame, initial: DataFrame, last: DataFrame) -> DataFrame:
+def with_latest_baseline_month(pathways: DataFrame, initial: DataFrame) -> DataFrame:
+    """Adds ``baseline_month``: the latest month up to that of the first contact with a usable record, or null.
+
+    Records are reduced to a pathway's distinct months before the join, so a
+    pathway meets at most as many rows as it has reporting months.
+    """
+    month = F.trunc("first_contact", "month")
+    months = initial.select("PathwayID", "RecordStartDate").distinct()
+    latest = (pathways.select("PathwayID", month.alias("__first")).distinct().join(months, "PathwayID")
+              .where("RecordStartDate <= __first").groupBy("PathwayID", "__first").agg(F.max("RecordStartDate").alias("baseline_month")))
+    return pathways.withColumn("__first", month).join(latest, ["PathwayID", "__first"], "left").drop("__first")
+
+
+def pathway_scores(pathways: DataFrame, initial: DataFrame, last: DataFrame, earlier_baseline: bool = False) -> DataFrame:
     """Each classified pathway with its baseline record and last scores.
 
     The baseline is every usable record of the pathway whose reporting month
     is the calendar month of the first contact: none leaves the baseline null,
-    two duplicate the pathway.
+    two duplicate the pathway. With ``earlier_baseline`` a pathway without a
+    record in that month takes those of the latest month before it.
     """
+    month = F.trunc(pathways["first_contact"], "month")
+    if earlier_baseline:
+        pathways, month = with_latest_baseline_month(pathways, initial), F.col("baseline_month")
     baseline = initial.select(
         F.col("PathwayID").alias("__b_pathway"), F.col("RecordStartDate").alias("__b_start"),
         *[F.col(c) for c in [
@@ -42,7 +59,7 @@ def pathway_scores(pathways: DataFrame, initial: DataFrame, last: DataFrame) ->
     with_baseline = pathways.join(
         baseline,
         (pathways["PathwayID"] == baseline["__b_pathway"])
-        & (F.trunc(pathways["first_contact"], "month") == baseline["__b_start"]),
+        & (month == baseline["__b_start"]),
         "left")
     return (with_baseline.join(last, "PathwayID", "left")
             .withColumn("PresentingComplaint", recode_complaint(F.col("__complaint")))
@@ -66,9 +83,10 @@ def attach_provider_metrics(features: DataFrame, providers: DataFrame) -> DataFr
 
 
 def outcomes_and_predictors(pathways: DataFrame, persons: DataFrame, initial: DataFrame,
-                            last: DataFrame, providers: DataFrame) -> DataFrame:
+                            last: DataFrame, providers: DataFrame, earlier_baseline: bool = False) -> DataFrame:
     """Join the pathway classes to demographics, baseline and last scores and provider metrics."""
-    return attach_provider_metrics(attach_demographics(pathway_scores(pathways, initial, last), persons), providers)
+    scores = pathway_scores(pathways, initial, last, earlier_baseline)
+    return attach_provider_metrics(attach_demographics(scores, persons), providers)
 
 
 def attach_outcomes(features: DataFrame, outcomes: DataFrame) -> DataFrame:

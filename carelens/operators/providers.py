@@ -53,14 +53,13 @@ def appointment_metrics(contacts: DataFrame, true_yearly_rate: bool = False) ->
                _per_year(F.col("__contacts"), F.col("__months"), true_yearly_rate)).alias("sessions_per_year"))
 
 
-def proportion_stepped_up(pathways: DataFrame, referrals: DataFrame) -> DataFrame:
-    """Share of a provider's low-or-stepped pathways that were stepped up.
+def stepped_up_counts(pathways: DataFrame, referrals: DataFrame) -> DataFrame:
+    """Per provider, its low-or-stepped pathways (``cases``) and those stepped up (``events``).
 
     A pathway counts for every provider that reported it on any referral
-    record. Providers whose pathways are all neither low nor stepped get 0.
-    The pathway side is reduced to one row per pathway and the referral side
-    to distinct (pathway, provider) pairs before the join, so the join cannot
-    multiply rows and the distinct counts become plain sums.
+    record. The pathway side is reduced to one row per pathway and the referral
+    side to distinct (pathway, provider) pairs before the join, so the join
+    cannot multiply rows and the distinct counts become plain sums.
     """
     cls = F.col("therapy_intensity")
     per_pathway = (pathways.groupBy("PathwayID")
@@ -69,10 +68,13 @@ def proportion_stepped_up(pathways: DataFrame, referrals: DataFrame) -> DataFram
     providers = referrals.where(F.col(PROVIDER).isNotNull()).select("PathwayID", PROVIDER).distinct()
     return (per_pathway.join(providers, "PathwayID")
             .groupBy(PROVIDER)
-            .agg(F.count(F.when(F.col("__stepped"), F.lit(1))).alias("__s"),
-                 F.count(F.when(F.col("__low_or_stepped"), F.lit(1))).alias("__ls"))
-            .select(PROVIDER, F.coalesce(safe_ratio(F.col("__s"), F.col("__ls")), F.lit(0.0))
-                    .alias("proportion_stepped_up")))
+            .agg(F.count_if("__low_or_stepped").alias("cases"), F.count_if("__stepped").alias("events")))
+
+
+def proportion_stepped_up(pathways: DataFrame, referrals: DataFrame) -> DataFrame:
+    """Share of a provider's low-or-stepped pathways that were stepped up; 0 for a provider without any."""
+    share = F.coalesce(safe_ratio(F.col("events"), F.col("cases")), F.lit(0.0))
+    return stepped_up_counts(pathways, referrals).select(PROVIDER, share.alias("proportion_stepped_up"))
 
 
 def intensity_sessions_per_year(intensities: DataFrame, true_yearly_rate: bool = False) -> DataFrame:

@@ -13,7 +13,9 @@ from carelens.operators.common import safe_ratio
 from carelens.operators.contacts import ASSESSMENT_TYPE, DID_NOT_ATTEND_CODE
 from carelens.operators.discharges import RETURN_DAYS, current_discharges, first_returns
 from carelens.operators.pathways import is_treatment
+from carelens.operators.providers import stepped_up_counts
 from carelens.operators.sequences import SEPARATOR, count_followers, event_lists, frequent_sequences
+from carelens.operators.shrinkage import shrunken_rates
 from carelens.plans.therapy import TherapyModel
 from carelens.session import fresh_path
 from carelens.sources.sinks import write_and_reload
@@ -119,6 +121,18 @@ def case_mix_adjusted_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("ratio", safe_ratio(F.col("recovered"), F.col("expected"))))
 
 
+def shrunken_provider_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's stepped-up and recovery rates with an estimate that doesn't mistake few cases for a difference."""
+    model = TherapyModel(spark, data_dir, materialize_to=fresh_path(spark, "provider_rates_work"))
+    recovered = (_recovery_cases(model.outcomes_and_predictors_with_flags())
+                 .groupBy(PROVIDER, PATHWAY).agg(F.max("well").alias("well"))
+                 .groupBy(PROVIDER).agg(F.count(F.lit(1)).alias("cases"), F.count_if("well").alias("events")))
+    stepped = stepped_up_counts(model.pathway_intensities(), model.referrals).where("cases > 0")
+    counts = recovered.withColumn("measure", F.lit("recovered")).unionByName(stepped.withColumn("measure", F.lit("stepped_up")))
+    return shrunken_rates(counts, "measure", "cases", "events").select(
+        PROVIDER, "measure", "cases", "events", "rate", "shrunken_rate", "standard_error")
+
+
 def recovery_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider and month, recoveries against those expected, with an alert once they have fallen clearly below.
 

@@ -13,13 +13,17 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-# Extra placeholders: the per-year annualisation of the provider metrics.
+# Extra placeholders: the per-year annualisation of the provider metrics, and the month of a pathway's baseline.
 PARAMETERS = {
     "org_level_predictors": {"per_year": "/ 12"},
     "org_level_predictors_annualised": {"per_year": "* 12"},
+    "outcomes_and_predictors": {"baseline_month": "CAST(date_trunc('month', first_contact) AS DATE)"},
+    "outcomes_and_predictors_earlier_baseline": {"baseline_month":
+        "(SELECT max(RecordStartDate) FROM init WHERE init.PathwayID = pi.PathwayID AND RecordStartDate <= pi.first_contact)"},
 }
 # Results that share another result's statement with other parameters.
-ALIASES = {"org_level_predictors_annualised": "org_level_predictors"}
+ALIASES = {"org_level_predictors_annualised": "org_level_predictors",
+           "outcomes_and_predictors_earlier_baseline": "outcomes_and_predictors"}
 
 _PLACEHOLDER = re.compile(r"\{([a-z_0-9]+)\}")
 

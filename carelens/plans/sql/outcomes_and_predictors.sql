@@ -30,9 +30,8 @@ SELECT p.Person_ID, p.PathwayID, p.therapy_intensity, p.contacts, p.low_intensit
        ELSE 'other' END AS PresentingComplaint,
   o.sessions_per_year, o.average_sessions_per_patient, o.proportion_stepped_up,
   o.high_intensity_sessions_per_year, o.low_intensity_sessions_per_year
-FROM pi p
+FROM (SELECT *, {baseline_month} AS baseline_month FROM pi) p
 LEFT JOIN persons pe ON p.Person_ID = pe.Person_ID
-LEFT JOIN init i ON p.PathwayID = i.PathwayID
-  AND month(p.first_contact) = month(i.RecordStartDate) AND year(p.first_contact) = year(i.RecordStartDate)
+LEFT JOIN init i ON p.PathwayID = i.PathwayID AND p.baseline_month = i.RecordStartDate
 LEFT JOIN ls ON p.PathwayID = ls.PathwayID
 LEFT JOIN org o ON i.OrgID_Provider = o.OrgID_Provider

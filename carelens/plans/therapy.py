@@ -84,10 +84,10 @@ class TherapyModel:
             self.contacts, self.care_contact_intensities(), self.pathway_intensities(),
             self.referrals, true_yearly_rate))
 
-    def outcomes_and_predictors(self) -> DataFrame:
-        return self._memo("features", lambda: FT.outcomes_and_predictors(
+    def outcomes_and_predictors(self, earlier_baseline: bool = False) -> DataFrame:
+        return self._memo("features_earlier" if earlier_baseline else "features", lambda: FT.outcomes_and_predictors(
             self.pathway_intensities(), self.person_level_predictors(), self.initial_scores(),
-            self.last_scores(), self.org_level_predictors()))
+            self.last_scores(), self.org_level_predictors(), earlier_baseline))
 
     def outcomes_and_predictors_with_flags(self) -> DataFrame:
         return self._memo("features_flags", lambda: FT.attach_outcomes(
@@ -184,6 +184,13 @@ def outcomes_and_predictors_with_flags(spark: SparkSession, data_dir: str,
     return write_and_reload(model.outcomes_and_predictors_with_flags(), target)
 
 
+def outcomes_and_predictors_earlier_baseline(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write and return the feature table in which pathways without a record in their first month take the latest before it."""
+    target = output_path or fresh_path(spark, "outcomes_and_predictors_earlier_baseline")
+    model = TherapyModel(spark, data_dir, materialize_to=f"{target}_work")
+    return write_and_reload(model.outcomes_and_predictors(earlier_baseline=True), target)
+
+
 def pathway_intensity_as_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pathway's intensity class at the end of every reporting month, for trend reporting."""
     cci = TherapyModel(spark, data_dir).care_contact_intensities()
