@@ -23,9 +23,6 @@ FEATURE_COLUMNS = [
 ]
 
 
-PROVIDER_METRIC_COLUMNS = FEATURE_COLUMNS[-5:]
-
-
 def with_latest_baseline_month(pathways: DataFrame, initial: DataFrame) -> DataFrame:
     """Adds ``baseline_month``: the latest month up to that of the first contact with a usable record, or null.
 
@@ -46,6 +43,9 @@ def pathway_scores(pathways: DataFrame, initial: DataFrame, last: DataFrame, ear
     is the calendar month of the first contact: none leaves the baseline null,
     two duplicate the pathway. With ``earlier_baseline`` a pathway without a
     record in that month takes those of the latest month before it.
+
+    The month is compared as a range, so that both joins are keyed by pathway
+    alone and the rows with their scores aren't shuffled between them.
     """
     month = F.trunc(pathways["first_contact"], "month")
     if earlier_baseline:
@@ -59,12 +59,11 @@ def pathway_scores(pathways: DataFrame, initial: DataFrame, last: DataFrame, ear
     with_baseline = pathways.join(
         baseline,
         (pathways["PathwayID"] == baseline["__b_pathway"])
-        & (month == baseline["__b_start"]),
+        & (baseline["__b_start"] >= month) & (baseline["__b_start"] <= month),
         "left")
-    return (with_baseline.join(last, "PathwayID", "left")
-            .withColumn("PresentingComplaint", recode_complaint(F.col("__complaint")))
-            .select(*[c for c in FEATURE_COLUMNS
-                      if c not in PROVIDER_METRIC_COLUMNS and c not in PERSON_PREDICTOR_COLUMNS[1:]]))
+    scored = (with_baseline.join(last, "PathwayID", "left")
+              .withColumn("PresentingComplaint", recode_complaint(F.col("__complaint"))))
+    return scored.select(*[c for c in FEATURE_COLUMNS if c in scored.columns])
 
 
 def attach_demographics(features: DataFrame, persons: DataFrame) -> DataFrame:
@@ -85,8 +84,9 @@ def attach_provider_metrics(features: DataFrame, providers: DataFrame) -> DataFr
 def outcomes_and_predictors(pathways: DataFrame, persons: DataFrame, initial: DataFrame,
                             last: DataFrame, providers: DataFrame, earlier_baseline: bool = False) -> DataFrame:
     """Join the pathway classes to demographics, baseline and last scores and provider metrics."""
-    scores = pathway_scores(pathways, initial, last, earlier_baseline)
-    return attach_provider_metrics(attach_demographics(scores, persons), providers)
+    # demographics first, while the rows are narrow
+    scores = pathway_scores(attach_demographics(pathways, persons), initial, last, earlier_baseline)
+    return attach_provider_metrics(scores, providers)
 
 
 def attach_outcomes(features: DataFrame, outcomes: DataFrame) -> DataFrame:

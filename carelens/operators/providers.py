@@ -30,27 +30,20 @@ def _per_year(contacts: Column, months: Column, true_yearly_rate: bool) -> Colum
 
 
 def appointment_metrics(contacts: DataFrame, true_yearly_rate: bool = False) -> DataFrame:
-    """``average_sessions_per_patient`` and ``sessions_per_year`` in one aggregation.
+    """``average_sessions_per_patient`` and ``sessions_per_year``.
 
     The sum over patients of each patient's distinct appointments is the
     number of distinct (patient, appointment) pairs, a null patient being one
-    more patient key, so all four counts are distinct counts per provider.
-    Spark evaluates them together: one read of the appointments, one shuffle
-    on (provider, counted value) that spreads a large provider, and a
-    per-provider final step. As in :func:`org_level_predictors`, the null
-    provider gets no ``sessions_per_year``.
+    more patient key. All counts are the sums of :func:`appointment_steps`,
+    which shuffles each appointment once. As in :func:`org_level_predictors`,
+    the null provider gets no ``sessions_per_year``.
     """
-    cid, person = F.col("Unique_CareContactID"), F.col("Person_ID")
-    stats = (contacts.groupBy(PROVIDER)
-             .agg(F.count_distinct(cid).alias("__contacts"),
-                  F.count_distinct("Unique_MonthID").alias("__months"),
-                  F.count_distinct(F.when(cid.isNotNull(), F.struct(person, cid))).alias("__sessions"),
-                  F.count_distinct(person).alias("__persons")))
+    stats = appointment_steps(contacts).groupBy(PROVIDER).agg(*[F.sum(name).alias(name) for name in APPOINTMENT_COUNTS])
     return stats.select(
         PROVIDER,
-        safe_ratio(F.col("__sessions"), F.col("__persons")).alias("average_sessions_per_patient"),
+        safe_ratio(F.col("sessions"), F.col("patients")).alias("average_sessions_per_patient"),
         F.when(F.col(PROVIDER).isNotNull(),
-               _per_year(F.col("__contacts"), F.col("__months"), true_yearly_rate)).alias("sessions_per_year"))
+               _per_year(F.col("appointments"), F.col("months"), true_yearly_rate)).alias("sessions_per_year"))
 
 
 def stepped_up_counts(pathways: DataFrame, referrals: DataFrame) -> DataFrame:
@@ -98,9 +91,6 @@ def org_level_predictors(contacts: DataFrame, intensities: DataFrame, pathways:
     broadcasts them at runtime once their measured size is under the broadcast
     threshold and falls back to a shuffle join otherwise. A null provider
     matches nothing, so its row carries null in the last four columns.
-
-    The two metrics over all appointments come from one aggregation, so the
-    appointment table is read once for both (see :func:`appointment_metrics`).
     """
     return (appointment_metrics(contacts, true_yearly_rate)
             .join(proportion_stepped_up(pathways, referrals), PROVIDER, "left")
@@ -114,17 +104,16 @@ APPOINTMENT_COUNTS = ["months", "appointments", "patients", "sessions"]
 CONTACT_COUNTS = ["intensity_months", "high_contacts", "low_contacts"]
 
 
-def _steps(counted: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
-    """Per provider and month, how many distinct keys of each kind are there for the first time."""
+def _first_seen(name: str, rows: DataFrame, key: str) -> DataFrame:
+    """Per provider and month, how many distinct keys are there for the first time."""
+    first = rows.where(F.col(key).isNotNull()).groupBy(PROVIDER, F.col(key).alias("__key")).agg(F.min(MONTH).alias(MONTH))
+    return first.groupBy(PROVIDER, MONTH).agg(F.count(F.lit(1)).alias(name))
 
-    def new_by_month(name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        seen = rows.where(F.col(keys[-1]).isNotNull())
-        first = seen.groupBy(PROVIDER, *[F.col(k).alias(f"__{k}") for k in keys]).agg(F.min(MONTH).alias(MONTH))
-        return first.groupBy(PROVIDER, MONTH).agg(F.count(F.lit(1)).alias(name))
 
-    parts = [new_by_month(name, rows, keys) for name, (rows, keys) in counted.items()]
+def _steps(parts: list[DataFrame], names: list[str]) -> DataFrame:
+    """Counts per provider and month from several tables, as one table; 0 where a table has none."""
     return (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(PROVIDER, MONTH)
-            .agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in counted]))
+            .agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in names]))
 
 
 def appointment_steps(contacts: DataFrame) -> DataFrame:
@@ -132,18 +121,26 @@ def appointment_steps(contacts: DataFrame) -> DataFrame:
 
     Everything counts in the first month it is seen, so the distinct count up to
     any month is a sum of these rows, and a new month never recounts the old ones.
-    Sessions are (patient, appointment) pairs, a null patient being one more.
+    Sessions are (patient, appointment) pairs, a null patient being one more. They
+    are gathered by appointment, so the earliest of an appointment's sessions
+    counts the appointment too, without another shuffle.
     """
-    cid = "Unique_CareContactID"
-    keys = dict(zip(APPOINTMENT_COUNTS, ([MONTH], [cid], ["Person_ID"], ["Person_ID", cid])))
-    return _steps({name: (contacts, of) for name, of in keys.items()})
+    cid, person = "Unique_CareContactID", "Person_ID"
+    sessions = (contacts.where(F.col(cid).isNotNull()).select(PROVIDER, cid, person, MONTH).repartition(PROVIDER, cid)
+                .groupBy(PROVIDER, cid, person).agg(F.min(MONTH).alias(MONTH)))
+    place = F.row_number().over(Window.partitionBy(PROVIDER, cid).orderBy(F.asc_nulls_last(MONTH)))
+    counted = (sessions.withColumn("__place", place).groupBy(PROVIDER, MONTH)
+               .agg(F.count_if(F.col("__place") == 1).alias("appointments"), F.count(F.lit(1)).alias("sessions")))
+    return _steps([_first_seen("months", contacts, MONTH), _first_seen("patients", contacts, person), counted],
+                  APPOINTMENT_COUNTS)
 
 
 def contact_steps(intensities: DataFrame) -> DataFrame:
     """What each reporting month adds to a provider's distinct months with contacts, high and low ones."""
-    cid, intensity = ["Unique_CareContactID"], F.col("intensity")
-    return _steps({"intensity_months": (intensities, [MONTH]), "high_contacts": (intensities.where(intensity == HIGH), cid),
-                   "low_contacts": (intensities.where(intensity == LOW), cid)})
+    cid, intensity = "Unique_CareContactID", F.col("intensity")
+    return _steps([_first_seen("intensity_months", intensities, MONTH),
+                   _first_seen("high_contacts", intensities.where(intensity == HIGH), cid),
+                   _first_seen("low_contacts", intensities.where(intensity == LOW), cid)], CONTACT_COUNTS)
 
 
 def metrics_from_steps(appointments: DataFrame, contacts: DataFrame, pathways: DataFrame, referrals: DataFrame) -> DataFrame:

@@ -21,15 +21,15 @@ class TherapyModel:
     """The therapy results of one set of extracts, each built once per instance.
 
     Later results reuse the DataFrames of earlier ones. With ``materialize_to``
-    the shared intermediates, by default the contact intensities ("cci") and
-    the pathway summary ("summary"), or those named in ``shared``, are written
+    the shared intermediates, by default the contact intensities ("cci"), the
+    pathway summary ("summary") and the provider metrics ("org"), or those named in ``shared``, are written
     there once and read back: every later result starts from those files
     instead of repeating the appointment-to-procedure join,
     and the written files cut the lineage, so a lost executor costs a re-read
     rather than a recomputation.
     """
 
-    SHARED = ("cci", "summary")
+    SHARED = ("cci", "summary", "org")
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, *, contacts=None,
                  activities=None, logs=None, referrals=None, persons=None,
@@ -53,6 +53,10 @@ class TherapyModel:
             self._cache[name] = frame
         return self._cache[name]
 
+    def reuse(self, name: str, written: DataFrame) -> None:
+        """Let later results start from a written copy of the result kept under ``name``."""
+        self._cache[name] = written
+
     @property
     def persons(self) -> DataFrame:
         return self._persons
@@ -80,7 +84,7 @@ class TherapyModel:
         return self._memo("persons", lambda: PE.person_level_predictors(self.persons))
 
     def org_level_predictors(self, true_yearly_rate: bool = False) -> DataFrame:
-        return self._memo(f"org{true_yearly_rate}", lambda: PR.org_level_predictors(
+        return self._memo("org_true_rate" if true_yearly_rate else "org", lambda: PR.org_level_predictors(
             self.contacts, self.care_contact_intensities(), self.pathway_intensities(),
             self.referrals, true_yearly_rate))
 
