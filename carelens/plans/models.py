@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.plans.therapy import TherapyModel
+from carelens.session import fresh_path
+from carelens.sources.sinks import write_and_reload
 
 NUMERIC = ["contacts", "low_intensity_contacts", "high_intensity_contacts", "Age_ReferralRequest_ReceivedDate",
            "IndicesOfDeprivationDecile", "PHQ9_FirstScore", "GAD_FirstScore", "WSAS_FirstScore",
@@ -43,6 +45,13 @@ def _prepared(features: DataFrame) -> DataFrame:
     return prepared
 
 
+def _written_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared feature table, built and written once: every training step reads it again."""
+    work = fresh_path(spark, "recovery_models_work")
+    model = TherapyModel(spark, data_dir, materialize_to=work)
+    return write_and_reload(_prepared(model.outcomes_and_predictors_with_flags()), f"{work}/prepared")
+
+
 def _pipeline(standardize: bool, interpretable: bool) -> Pipeline:
     """Median imputation, one-hot categories and a logistic regression.
 
@@ -72,7 +81,7 @@ def recovery_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Trained on the eligible rows outside the held-out fifth; ``held_out``
     marks rows the model never saw, for evaluation.
     """
-    features = _prepared(TherapyModel(spark, data_dir).outcomes_and_predictors_with_flags())
+    features = _written_features(spark, data_dir)
     train = features.where(F.col("eligible") & ~F.col("held_out"))
     model = _pipeline(standardize=True, interpretable=False).fit(train)
     scored = model.transform(features.withColumn("label", F.coalesce(F.col("label"), F.lit(0.0))))

@@ -35,3 +35,8 @@ def test_odds_ratios_are_exponentiated_coefficients(spark, sf001):
               .where(F.col("Caseness_Flag") & F.col("CompletedTreatment_Flag") & F.col("Recovery_Flag").isNotNull())
               .groupBy("therapy_intensity").count().orderBy(F.desc("count")).first())
     assert f"therapy_intensity_onehot_{counts['therapy_intensity']}" not in terms
+
+
+def test_scores_start_from_the_written_features(spark, data_root):
+    files = recovery_outcome_model(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and all("/prepared/" in f for f in files)
