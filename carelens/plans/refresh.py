@@ -6,9 +6,10 @@ a folder of its own, and never touched again:
 - the intensities of its appointments and internet-therapy days;
 - its steps: newly counted contacts and earliest dates per pathway, newly counted
   appointments and patients per provider;
-- its baseline records, last scores, provider links and patient records.
+- its referral records, for baselines, last scores and provider links, and its
+  patient records.
 
-All of these combine by sums, minima, maxima or the latest month, so the feature
+All of these combine by sums, minima, maxima or the month, so the feature
 table as of any applied month is put together from the folders up to it. A
 pathway or provider that a month changes takes its new state from then on; the
 others keep theirs. A backlog of months is applied in one pass over its rows,
@@ -32,7 +33,7 @@ from carelens.operators import providers as PR
 from carelens.operators import referrals as R
 from carelens.operators.persons import person_level_predictors
 from carelens.session import stable_path
-from carelens.sources.schemas import SCHEMAS, score_columns
+from carelens.sources.schemas import SCHEMAS
 from carelens.sources.sinks import pending_months, read_applied_months, record_months, write_months
 from carelens.sources.tables import Extracts
 
@@ -42,17 +43,13 @@ CONTACT = "Unique_CareContactID"
 
 def month_tables(referrals: DataFrame, persons: DataFrame, contacts: DataFrame, intensities: DataFrame) -> dict[str, DataFrame]:
     """What months add, by table name. The last two inputs also hold the earlier rows that decide what is new."""
-    latest = F.max(F.struct(*score_columns("Last"))).alias("last")
     oldest, greatest = "Age_RP_StartDate", ["Gender", "GenderIdentity", "GenderIdentitySameAtBirth",
                                             "IndicesOfDeprivationDecile", "IndicesOfDeprivationQuartile"]
     return {
         "pathway_steps": P.pathway_steps(intensities),
         "contact_steps": PR.contact_steps(intensities),
         "appointment_steps": PR.appointment_steps(contacts),
-        "baselines": R.initial_scores(referrals),
-        "last_scores": (R.usable_referrals(referrals).groupBy(PATHWAY, MONTH).agg(latest)
-                        .select(PATHWAY, MONTH, "last.*", F.lit(True).alias("UsePathway_Flag"))),
-        "provider_links": referrals.select(PATHWAY, PROVIDER, MONTH).distinct(),
+        "referrals": referrals,
         "persons": (persons.groupBy(PERSON, MONTH)
                     .agg(F.min(oldest).alias(oldest), *[F.max(c).alias(c) for c in greatest])),
     }
@@ -94,9 +91,10 @@ def read_feature_table(spark: SparkSession, state_path: str, as_of: int | None =
         return spark.read.schema(columns[name].schema).parquet(f"{state_path}/{name}").where(F.col(MONTH) <= max(applied))
 
     pathways = P.pathways_from_steps(stored("pathway_steps"))
-    providers = PR.metrics_from_steps(stored("appointment_steps"), stored("contact_steps"), pathways, stored("provider_links"))
-    return FT.outcomes_and_predictors(pathways, person_level_predictors(stored("persons")), stored("baselines"),
-                                      R.last_scores(stored("last_scores")), providers)
+    referrals = stored("referrals")
+    providers = PR.metrics_from_steps(stored("appointment_steps"), stored("contact_steps"), pathways, referrals)
+    return FT.outcomes_and_predictors(pathways, person_level_predictors(stored("persons")),
+                                      R.initial_scores(referrals), R.last_scores(referrals), providers)
 
 
 def refresh_feature_table(spark: SparkSession, inputs: dict[str, DataFrame], state_path: str,
@@ -121,5 +119,5 @@ def feature_table_monthly_refresh(spark: SparkSession, data_dir: str, state_path
     ext = Extracts(spark, data_dir)
     inputs = {"contacts": ext.care_contacts, "activities": ext.care_activities, "logs": ext.internet_therapy_logs,
               "referrals": ext.referral_records, "persons": ext.person_records}
-    state = state_path or stable_path(spark, "feature_table_monthly_refresh", data_dir)
+    state = state_path or stable_path(spark, "feature_table_by_month", data_dir)
     return refresh_feature_table(spark, inputs, state)

@@ -55,6 +55,14 @@ def test_every_month_equals_a_rebuild_and_a_stopped_run_resumes(spark, data_root
         _same(read_feature_table(spark, state, as_of=month), _rebuild(spark, _inputs(spark, folder, month)))
 
 
+def test_referral_records_are_stored_without_regrouping(spark, data_root):
+    inputs = _inputs(spark, f"{data_root}/sf0.001")
+    intensities = TherapyModel(spark, f"{data_root}/sf0.001").care_contact_intensities()
+    tables = refresh.month_tables(inputs["referrals"], inputs["persons"], inputs["contacts"], intensities)
+    shuffled = [name for name, rows in tables.items() if "Exchange" in rows._jdf.queryExecution().executedPlan().toString()]
+    assert sorted(shuffled) == ["appointment_steps", "contact_steps", "pathway_steps", "persons"]
+
+
 def test_late_month_is_an_error(spark, data_root, tmp_path):
     inputs = _inputs(spark, f"{data_root}/sf0.001")
     last = inputs["contacts"].agg(F.max("Unique_MonthID")).first()[0]
