referral_current_state: work out a backlog of months in one pass

Symptom: every month read all referral records again to find its own, and the whole stored table to add to it.
Evidence: for 53 months, with the tables ten times as large as at sf0.1, Spark's event log counts 22.5 million rows read in 334 stages, for 1 million referral records.
Fix: the rows that each month writes are worked out together, with running submission counts, and kept in a folder per month; each month is still its own update and recorded by itself.
Effect: at 1 GB of input CPU 1560 -> 626 s, shuffle 4.59 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 1.14 GB, longest task 2 -> 8 s, peak JVM execution memory of a task 84 -> 168 MB; at 6 GB of input CPU 3898 -> 1967 s, shuffle 26.90 -> 17.71 GB, spill 0.00 -> 0.00 GB, read 22.34 -> 6.77 GB, longest task 4 -> 15 s, peak JVM execution memory of a task 239 -> 336 MB; with hot keys, at 1 GB of input CPU 1392 -> 736 s, shuffle 4.09 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.01 GB, longest task 3 -> 9 s, peak JVM execution memory of a task 76 -> 168 MB.

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.operators.common import distinct_rows_with_counts
-from carelens.session import stable_path
-from carelens.sources.sinks import read_applied_months, read_keyed_table, record_months, upsert_by_key
+from carelens.session import fresh_path, stable_path
+from carelens.sources.sinks import (
+    read_applied_months, read_keyed_table, record_months, upsert_by_key, write_and_reload)
 from carelens.sources.tables import read_table
 
 REFERRAL_STATE_COLUMNS = ["PathwayID", "Unique_MonthID", "submissions", "Person_ID", "OrgID_Provider",
                           "UsePathway_Flag", "Recovery_Flag", "PHQ9_LastScore", "GAD_LastScore"]
 CONTACT_STATE_COLUMNS = ["Unique_CareContactID", "latest_month", "submissions", "versions", "PathwayID",
                          "Person_ID", "OrgID_Provider", "CareContDate", "AppType", "AttendOrDNACode"]
+STEP = "first_month_of_step"
 
 
 def _latest_by_pathway_month(rows: DataFrame) -> DataFrame:
@@ -23,11 +25,12 @@ def _latest_by_pathway_month(rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("__n"), F.max(F.struct(*carried)).alias("__row")))
 
 
-def _referral_combine(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """New state of each updated pathway from the months later than its stored month.
+def _referral_combine(stored: DataFrame | None, updates: DataFrame, step: Column) -> DataFrame:
+    """The state of each updated pathway after every step, as applying the steps in order gives it.
 
-    Months at or before the stored month were applied already and are
-    skipped, so re-applying any month leaves the state unchanged.
+    ``step`` tells in which step a month is applied. Months at or before the
+    stored month were applied already and are skipped, so re-applying any
+    month leaves the state unchanged.
     """
     if stored is None:
         fresh = updates
@@ -37,14 +40,14 @@ def _referral_combine(stored: DataFrame | None, updates: DataFrame) -> DataFrame
                           F.col("submissions").alias("__ss"))
         fresh = updates.join(s, updates["PathwayID"] == s["__p"], "left")
         base_month, base_subs = F.col("__sm"), F.coalesce(F.col("__ss"), F.lit(0).cast("long"))
-    newer = fresh.where(base_month.isNull() | (F.col("Unique_MonthID") > base_month))
-    per_pathway = (newer.groupBy("PathwayID")
-                   .agg(F.max(F.struct("Unique_MonthID", "__row")).alias("__last"),
-                        F.sum("__n").alias("__added"), F.first(base_subs).alias("__base")))
-    return per_pathway.select(
-        "PathwayID", F.col("__last.Unique_MonthID").alias("Unique_MonthID"),
-        (F.col("__base") + F.col("__added")).cast("long").alias("submissions"),
-        *[F.col(f"__last.__row.{c}").alias(c) for c in REFERRAL_STATE_COLUMNS[3:]])
+    newer = fresh.where(base_month.isNull() | (F.col("Unique_MonthID") > base_month)).withColumn(STEP, step)
+    # rows without a pathway match no stored row, so each step counts its own
+    by_month = Window.partitionBy("PathwayID", F.when(F.col("PathwayID").isNull(), F.col(STEP))).orderBy("Unique_MonthID")
+    submissions = (base_subs + F.sum("__n").over(by_month)).cast("long")
+    last_of_step = ~F.lead(STEP).over(by_month).eqNullSafe(F.col(STEP))
+    return (newer.withColumn("submissions", submissions).withColumn("__last", last_of_step).where("__last")
+            .select(STEP, "PathwayID", "Unique_MonthID", "submissions",
+                    *[F.col(f"__row.{c}").alias(c) for c in REFERRAL_STATE_COLUMNS[3:]]))
 
 
 def apply_referral_months(spark: SparkSession, referrals: DataFrame, state_path: str,
@@ -56,17 +59,25 @@ def apply_referral_months(spark: SparkSession, referrals: DataFrame, state_path:
     Within a step each pathway takes its latest month's row and adds the
     step's submissions; a month at or before a pathway's stored month never
     replaces it, which makes re-applying a step harmless.
+
+    What all steps write is worked out in one pass over the submissions and the
+    stored table, and kept in a folder per step, so a step reads its own rows only.
     """
     table, progress = f"{state_path}/table", f"{state_path}/applied_months"
     # the distinct reporting months (a few hundred at most) reach the driver
     months = sorted(r[0] for r in referrals.select("Unique_MonthID").distinct().collect() if r[0] is not None)
     done = read_applied_months(spark, progress)
     pending = [m for m in months if m not in done]
-    for start in range(0, len(pending), months_per_step):
-        step = pending[start:start + months_per_step]
-        batch = _latest_by_pathway_month(referrals.where(F.col("Unique_MonthID").isin(step)))
-        upsert_by_key(batch, table, ["PathwayID"], combine=_referral_combine)
-        record_months(spark, step, progress)
+    if pending:
+        steps = [pending[start:start + months_per_step] for start in range(0, len(pending), months_per_step)]
+        step_of = F.create_map(*[F.lit(value) for step in steps for month in step for value in (month, step[0])])
+        batch = _latest_by_pathway_month(referrals.where(F.col("Unique_MonthID").isin(pending)))
+        states = write_and_reload(
+            _referral_combine(read_keyed_table(spark, table, ["PathwayID"]), batch, step_of[F.col("Unique_MonthID")]),
+            fresh_path(spark, "referral_months_work"), partition_by=[STEP])
+        for step in steps:
+            upsert_by_key(states.where(F.col(STEP) == step[0]).drop(STEP), table, ["PathwayID"])
+            record_months(spark, step, progress)
     return read_keyed_table(spark, table, ["PathwayID"]).select(*REFERRAL_STATE_COLUMNS)
 
 

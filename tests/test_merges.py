@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,50 @@ def test_referral_months_resume_after_a_stop(spark, odd, tmp_path):
     assert resumed.exceptAll(whole).count() == 0 and whole.exceptAll(resumed).count() == 0
 
 
+COLUMNS = ("PathwayID string, Unique_MonthID int, Person_ID string, OrgID_Provider string, UsePathway_Flag boolean, "
+           "Recovery_Flag boolean, PHQ9_LastScore int, GAD_LastScore int")
+
+
+def _referral(pathway, month, score):
+    return (pathway, month, "p", None, None, True, score, None)
+
+
+def _state(table):
+    return sorted(((r.PathwayID, r.Unique_MonthID, r.submissions, r.PHQ9_LastScore) for r in table.collect()), key=str)
+
+
+def test_a_backlog_of_months_is_reduced_once(spark, tmp_path, monkeypatch):
+    rows = [_referral("a", 1, 9), _referral("a", 1, 9), _referral("a", 3, 5), _referral("b", 2, 7), _referral("b", None, 1),
+            _referral(None, 1, 4), _referral(None, 3, 6)]
+    reduced = []
+    plain = merges._latest_by_pathway_month
+    monkeypatch.setattr(merges, "_latest_by_pathway_month", lambda frame: reduced.append(1) or plain(frame))
+    table = merges.apply_referral_months(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path / "state"))
+    # a row without a month is left out; rows without a pathway aren't added up over months
+    assert _state(table) == sorted([("a", 3, 3, 5), ("b", 2, 1, 7), (None, 3, 1, 6)], key=str)
+    assert len(reduced) == 1
+    # each month is still an update of its own
+    assert [spark.read.parquet(f"{tmp_path}/state/table/step-{n}").count() for n in (1, 2, 3)] == [2, 1, 2]
+
+
+def test_a_month_written_but_not_recorded_counts_once(spark, tmp_path, monkeypatch):
+    referrals = spark.createDataFrame([_referral("a", m, m) for m in (1, 2, 2, 3)] + [_referral("b", 2, 8)], COLUMNS)
+    state, record = str(tmp_path / "state"), merges.record_months
+
+    def stop_at_the_second(spark, months, path):
+        if months == [2]:
+            raise KeyboardInterrupt
+        record(spark, months, path)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merges, "record_months", stop_at_the_second)
+        with pytest.raises(KeyboardInterrupt):
+            merges.apply_referral_months(spark, referrals, state)
+    assert _state(merges.apply_referral_months(spark, referrals, state)) == [("a", 3, 4, 3), ("b", 2, 1, 8)]
+    late = spark.createDataFrame([_referral("a", 0, 0), _referral("c", 0, 1)], COLUMNS)
+    assert _state(merges.apply_referral_months(spark, late, state)) == [("a", 3, 4, 3), ("b", 2, 1, 8), ("c", 0, 1, 1)]
+
+
 def test_contact_submission_merge(spark, odd, tmp_path):
     state = str(tmp_path / "contacts")
     first = merges.contact_submission_merge(spark, odd, state_path=state).persist()
