provider_outcome_summary: classify pathways once and count them once

Symptom: the summary shuffled several times as much as it reads.
Evidence: with the tables ten times as large as at sf0.1, 460 MB were shuffled for 80 MB of input; the plan joined appointments to procedures and classified all pathways twice, and its five distinct counts shuffled every pathway up to five times.
Fix: the pathway classes are written once for the feature table and the stepped-up share, and each provider's pathways are made distinct before plain counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1085 -> 946 s, shuffle 4.62 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.11 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 688 -> 688 MB; at 6 GB of input CPU 4392 -> 3579 s, shuffle 28.27 -> 19.52 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 6.64 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1096 -> 984 s, shuffle 4.39 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.14 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 755 -> 755 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,21 +15,23 @@ from carelens.operators.stats import exact_quantiles
 from carelens.operators.waiting import waiting_list
 from carelens.plans.therapy import TherapyModel
 from carelens.session import fresh_path
+from carelens.sources.schemas import OUTCOME_FLAGS
 
 PATHWAY = "PathwayID"
 # accuracy of the approximate percentiles: rank error at most 1/ACCURACY of the group size
 PERCENTILE_ACCURACY = 10000
 
 
-def _count_pathways(cond: Column | None = None) -> Column:
-    return F.count_distinct(F.when(cond, F.col(PATHWAY)) if cond is not None else F.col(PATHWAY))
+def _count_pathways(cond: Column | None = None, count: Callable[[Column], Column] = F.count_distinct) -> Column:
+    """Pathways that meet a condition; ``F.count`` does for rows that name each pathway once."""
+    return count(F.when(cond, F.col(PATHWAY)) if cond is not None else F.col(PATHWAY))
 
 
-def _recovery_counts() -> list[Column]:
+def _recovery_counts(count: Callable[[Column], Column] = F.count_distinct) -> list[Column]:
     eligible = F.col("Caseness_Flag") & F.col("CompletedTreatment_Flag")
-    return [_count_pathways().alias("pathways"),
-            _count_pathways(eligible).alias("eligible"),
-            _count_pathways(eligible & F.col("Recovery_Flag")).alias("recovered")]
+    return [_count_pathways(count=count).alias("pathways"),
+            _count_pathways(eligible, count).alias("eligible"),
+            _count_pathways(eligible & F.col("Recovery_Flag"), count).alias("recovered")]
 
 
 def _with_recovery_rate(df: DataFrame) -> DataFrame:
@@ -151,14 +155,21 @@ def score_change_by_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per provider: pathways, recovery and improvement rates, and its size metrics."""
-    model = TherapyModel(spark, data_dir)
+    """Per provider: pathways, recovery and improvement rates, and its size metrics.
+
+    The pathway classes feed both the feature table and the stepped-up share,
+    so they are written once. The outcome flags belong to the pathway, so
+    distinct rows name each of a provider's pathways once and plain counts do:
+    several distinct counts would shuffle every row once for each of them.
+    """
+    model = TherapyModel(spark, data_dir, materialize_to=fresh_path(spark, "provider_outcomes_work"), shared=("pi",))
     flagged = model.outcomes_and_predictors_with_flags().where(F.col("OrgID_Provider").isNotNull())
+    once = flagged.select("OrgID_Provider", PATHWAY, *OUTCOME_FLAGS).distinct()
     completed = F.col("CompletedTreatment_Flag")
-    report = (flagged.groupBy("OrgID_Provider")
-              .agg(*_recovery_counts(),
-                   _count_pathways(completed & F.col("ReliableImprovement_Flag")).alias("__improved"),
-                   _count_pathways(completed).alias("__completed")))
+    report = (once.groupBy("OrgID_Provider")
+              .agg(*_recovery_counts(F.count),
+                   _count_pathways(completed & F.col("ReliableImprovement_Flag"), F.count).alias("__improved"),
+                   _count_pathways(completed, F.count).alias("__completed")))
     report = (_with_recovery_rate(report)
               .withColumn("improvement_rate", safe_ratio(F.col("__improved"), F.col("__completed"))))
     metrics = model.org_level_predictors().select("OrgID_Provider", "sessions_per_year", "proportion_stepped_up")
