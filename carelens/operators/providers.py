@@ -136,11 +136,17 @@ def appointment_steps(contacts: DataFrame) -> DataFrame:
 
 
 def contact_steps(intensities: DataFrame) -> DataFrame:
-    """What each reporting month adds to a provider's distinct months with contacts, high and low ones."""
-    cid, intensity = "Unique_CareContactID", F.col("intensity")
-    return _steps([_first_seen("intensity_months", intensities, MONTH),
-                   _first_seen("high_contacts", intensities.where(intensity == HIGH), cid),
-                   _first_seen("low_contacts", intensities.where(intensity == LOW), cid)], CONTACT_COUNTS)
+    """What each reporting month adds to a provider's distinct months with contacts, high and low ones.
+
+    All three are counted in one pass over the contacts.
+    """
+    cid, intensity = F.col("Unique_CareContactID"), F.col("intensity")
+    keys = {"intensity_months": F.col(MONTH), "high_contacts": F.when(intensity == HIGH, cid), "low_contacts": F.when(intensity == LOW, cid)}
+    values = intensities.select(PROVIDER, MONTH, *[key.cast("string").alias(name) for name, key in keys.items()])
+    first = (values.unpivot([PROVIDER, MONTH], list(keys), "name", "value").where(F.col("value").isNotNull())
+             .groupBy(PROVIDER, "name", "value").agg(F.min(MONTH).alias(MONTH)))
+    counts = first.groupBy(PROVIDER, MONTH).agg(*[F.count_if(F.col("name") == name).alias(name) for name in keys])
+    return _steps([counts], CONTACT_COUNTS)
 
 
 def metrics_from_steps(appointments: DataFrame, contacts: DataFrame, pathways: DataFrame, referrals: DataFrame) -> DataFrame:

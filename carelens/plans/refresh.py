@@ -32,9 +32,9 @@ from carelens.operators import pathways as P
 from carelens.operators import providers as PR
 from carelens.operators import referrals as R
 from carelens.operators.persons import person_level_predictors
-from carelens.session import stable_path
+from carelens.session import fresh_path, stable_path
 from carelens.sources.schemas import SCHEMAS
-from carelens.sources.sinks import pending_months, read_applied_months, record_months, write_months
+from carelens.sources.sinks import pending_months, read_applied_months, record_months, write_and_reload, write_months
 from carelens.sources.tables import Extracts
 
 MONTH, PATHWAY, PERSON, PROVIDER = "Unique_MonthID", "PathwayID", "Person_ID", "OrgID_Provider"
@@ -90,7 +90,8 @@ def read_feature_table(spark: SparkSession, state_path: str, as_of: int | None =
     def stored(name: str) -> DataFrame:
         return spark.read.schema(columns[name].schema).parquet(f"{state_path}/{name}").where(F.col(MONTH) <= max(applied))
 
-    pathways = P.pathways_from_steps(stored("pathway_steps"))
+    # written once: the features and the providers' stepped-up share both start from the classes
+    pathways = write_and_reload(P.pathways_from_steps(stored("pathway_steps")), fresh_path(spark, "feature_table_work"))
     referrals = stored("referrals")
     providers = PR.metrics_from_steps(stored("appointment_steps"), stored("contact_steps"), pathways, referrals)
     return FT.outcomes_and_predictors(pathways, person_level_predictors(stored("persons")),
